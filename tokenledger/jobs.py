@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenledger.operators import activity, balances, delegation
-from tokenledger.sources.tables import read_table
+from tokenledger.operators import activity, archive, balances, delegation, ingest, search
+from tokenledger.sources import logs
+from tokenledger.sources.tables import read_events as read_event_log
+from tokenledger.sources.tables import read_table, table_path
 
 # The indexed token contract (lower case), its first block, and the head block of a pass.
 TOKEN_CONTRACT = "0x952b9bd08ce686d38aed452c8b80786bd92f749d"
@@ -262,5 +264,162 @@ def holders_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _col_lower(name: str):
-    return F.lower(F.col(name))
+# ---- ingest ---------------------------------------------------------------------------------
+
+
+def resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next block to fetch per stored kind."""
+    return ingest.resume_points(_events(spark, data_dir), START_BLOCK)
+
+
+def block_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pending fetch ranges per kind up to the head block."""
+    return ingest.block_ranges(resume_points(spark, data_dir), HEAD_BLOCK)
+
+
+def missing_timestamp_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks whose time is still unknown."""
+    return ingest.missing_timestamp_blocks(
+        _events(spark, data_dir), read_table(spark, data_dir, "block_times")
+    )
+
+
+def backfill_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows with block times filled from looked-up headers."""
+    return ingest.backfill_timestamps(
+        _events(spark, data_dir), read_table(spark, data_dir, "block_times")
+    )
+
+
+def _incoming(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.normalize_events(read_table(spark, data_dir, "decoded_logs"))
+
+
+def normalize_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded logs flattened to the stored log's eight columns."""
+    return _incoming(spark, data_dir)
+
+
+def new_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded rows whose key is not stored yet."""
+    return ingest.new_events(_incoming(spark, data_dir), _events(spark, data_dir))
+
+
+def assign_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids for the rows about to be appended."""
+    events = _events(spark, data_dir)
+    fresh = ingest.new_events(_incoming(spark, data_dir), events)
+    return ingest.assign_event_ids(fresh, events).select(
+        "event_type", "transaction_hash", "log_index", "block_number", "id"
+    )
+
+
+def ingest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows fetched, appended and skipped per kind for one append of the decoded batch."""
+    incoming = _incoming(spark, data_dir)
+    return ingest.ingest_report(incoming, ingest.new_events(incoming, _events(spark, data_dir)))
+
+
+def validate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rows breaking the log's constraints, with reasons."""
+    return ingest.validate_events(_events(spark, data_dir))
+
+
+def block_hash_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks whose stored logs carry more than one block hash."""
+    return ingest.block_hash_conflicts(_events(spark, data_dir))
+
+
+def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored event log with its fixed schema."""
+    return read_event_log(spark, table_path(data_dir, "chain_events"))
+
+
+# ---- raw archive ----------------------------------------------------------------------------
+
+
+def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "raw_logs"), read_table(spark, data_dir, "event_specs")
+
+
+def decode_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw logs decoded against the seven event definitions."""
+    return logs.decode_logs(*_raw(spark, data_dir))
+
+
+def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw logs that do not decode, with the first reason."""
+    return logs.decode_rejects(*_raw(spark, data_dir))
+
+
+def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The token's raw Transfer logs over ranges of 100,000 blocks up to the head."""
+    raw, specs = _raw(spark, data_dir)
+    return logs.read_logs(raw, specs, TOKEN_CONTRACT, "Transfer", READ_FROM_BLOCK, HEAD_BLOCK)
+
+
+def _token_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, specs = _raw(spark, data_dir)
+    return archive.token_logs(raw, specs, TOKEN_CONTRACT)
+
+
+def latest_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Last allowance per owner and spender."""
+    return archive.latest_approvals(_token_logs(spark, data_dir))
+
+
+def airdrop_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airdrop claims per claimant."""
+    return archive.airdrop_claims(_token_logs(spark, data_dir))
+
+
+def contract_admin_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ownership transfers and merkle-root changes in chain order."""
+    return archive.contract_admin_history(_token_logs(spark, data_dir))
+
+
+# ---- searches and lookups -------------------------------------------------------------------
+
+
+def find_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored transfers to one address within a block range."""
+    found = search.find_events(
+        _events(spark, data_dir),
+        event_type=SEARCH_TYPE,
+        blocks=(SEARCH_FROM_BLOCK, SEARCH_TO_BLOCK),
+        args={SEARCH_ARG: SEARCH_VALUE},
+    )
+    return found.select("id", "event_type", "block_number", "log_index", "transaction_hash", "args")
+
+
+def balances_changed_in_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Balance-history rows within a block window."""
+    return search.balances_changed_in_range(
+        token_balances(spark, data_dir), CHANGED_FROM_BLOCK, CHANGED_TO_BLOCK
+    )
+
+
+def holders_in_balance_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current balances from 1,000 to 10,000 whole tokens."""
+    return search.holders_in_balance_range(current_token_balances(spark, data_dir), *BALANCE_BAND)
+
+
+def holder_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-holder rank and balance of the probed addresses."""
+    return search.holder_lookup(top_holders(spark, data_dir), read_table(spark, data_dir, "probes"))
+
+
+def delegators_of_delegate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current delegators of one delegate."""
+    return search.delegators_of_delegate(current_delegations(spark, data_dir), DELEGATE)
+
+
+def delegate_power_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One delegate's voting-power history within a block window."""
+    return search.delegate_power_history(
+        delegate_power(spark, data_dir),
+        DELEGATE,
+        HISTORY_FROM_BLOCK,
+        HISTORY_TO_BLOCK,
+        ["delegate_address", "voting_power", "block_number", "block_timestamp", "log_index"],
+    )

@@ -8,7 +8,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tokenledger.schemas import TABLE_SCHEMAS
+from tokenledger.schemas import CHAIN_EVENTS, TABLE_SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -42,3 +42,18 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared work folder for one run."""
     return os.path.join(work_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
+
+
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """The stored event log at ``path`` with its fixed schema; absent, it is empty."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], CHAIN_EVENTS)
+    return spark.read.schema(CHAIN_EVENTS).parquet(path)
