@@ -423,3 +423,64 @@ def delegate_power_history(spark: SparkSession, data_dir: str) -> DataFrame:
         HISTORY_TO_BLOCK,
         ["delegate_address", "voting_power", "block_number", "block_timestamp", "log_index"],
     )
+
+
+# ---- store passes (each writes a fresh store under the shared work folder) ------------------
+
+
+def _store_over_log(spark: SparkSession, data_dir: str):
+    from tokenledger.plans.store import EventStore
+    from tokenledger.sources.tables import fresh_dir
+
+    return EventStore.open(spark, fresh_dir(spark, "store"), table_path(data_dir, "chain_events"))
+
+
+def append_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the decoded batch to a store holding the stored log; the rows appended."""
+    from tokenledger.plans import store as store_plans
+
+    store = _store_over_log(spark, data_dir)
+    return store_plans.append_events(store, _incoming(spark, data_dir))
+
+
+def refresh_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish the six derived tables; their row counts."""
+    from tokenledger.plans import store as store_plans
+
+    return store_plans.refresh_views(_store_over_log(spark, data_dir))
+
+
+def incremental_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One catch-up pass of the decoded fetch into a store holding the stored log."""
+    from tokenledger.plans import index
+
+    return index.incremental_index(
+        _store_over_log(spark, data_dir),
+        read_table(spark, data_dir, "decoded_logs"),
+        read_table(spark, data_dir, "block_times"),
+        START_BLOCK,
+        HEAD_BLOCK,
+    )
+
+
+def initial_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First build of a new store from the raw archive."""
+    from tokenledger.plans import index
+    from tokenledger.plans.store import EventStore
+    from tokenledger.sources.tables import fresh_dir
+
+    store = EventStore.open(spark, fresh_dir(spark, "store"))
+    raw, specs = _raw(spark, data_dir)
+    return index.initial_index(
+        store, raw, specs, read_table(spark, data_dir, "block_times"),
+        TOKEN_CONTRACT, START_BLOCK, HEAD_BLOCK,
+    )
+
+
+def fetch_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Look up the blocks lacking a time in the header table; store successes, report all."""
+    from tokenledger.plans import index
+
+    return index.backfill_block_times(
+        _store_over_log(spark, data_dir), read_table(spark, data_dir, "block_times")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tokenledger.functions import wide
 from tokenledger.functions.columns import address, amount, hash_hex, negate, tokens_text
-from tokenledger.operators.relational import as_of, key_offsets, running_totals
+from tokenledger.operators.relational import as_of, key_offsets, latest_per_key, running_totals
 from tokenledger.operators.stored import stored_logs
 from tokenledger.schemas import AMOUNT, ZERO_ADDRESS
 
@@ -110,6 +110,16 @@ def current_token_balances(events: DataFrame) -> DataFrame:
     )
 
 
+def current_from_history(history: DataFrame) -> DataFrame:
+    """Current balances from a balance history: its latest row per address."""
+    latest = latest_per_key(history, ["address"], [F.col("block_number").desc()])
+    return latest.select(
+        "address",
+        F.col("block_number").alias("latest_block_number"),
+        F.col("balance").alias("current_balance"),
+    )
+
+
 def rank_top(df: DataFrame, value_col: str, n: int) -> DataFrame:
     """The ``n`` largest positive ``value_col`` rows, ties by address, ranked 1, 2, ...
 

@@ -128,23 +128,42 @@ REQUIRED = (
 )
 
 
-def violations(events: DataFrame) -> DataFrame:
-    """Every row with ``reasons``: the broken rules in check order, empty when none."""
-    k = _keyed(events)
-    w = Window.partitionBy("event_type", "log_index", "_tx_key").orderBy("id")
+def row_reasons(df: DataFrame) -> list:
+    """Per-row rule checks, in check order: null_column, too_long, bad_json (NULL if kept)."""
     null_column = F.greatest(*[F.col(c).isNull() for c in REQUIRED])
     too_long = F.greatest(*[F.length(c) > F.lit(n) for c, n in MAX_LENGTHS.items()])
     bad_json = ~is_json_object("args")
-    duplicate = F.row_number().over(w) > 1
-    reasons = F.array(
+    return [
         F.when(null_column, F.lit("null_column")),
         F.when(F.coalesce(too_long, F.lit(False)), F.lit("too_long")),
         F.when(F.coalesce(bad_json, F.lit(True)), F.lit("bad_json")),
-        F.when(duplicate, F.lit("duplicate_key")),
-    )
+    ]
+
+
+def violations(events: DataFrame) -> DataFrame:
+    """Every row with ``reasons``: the broken rules in check order, empty when none.
+
+    ``duplicate_key`` marks every copy of a key but the lowest-id one.
+    """
+    k = _keyed(events)
+    w = Window.partitionBy("event_type", "log_index", "_tx_key").orderBy("id")
+    duplicate = F.when(F.row_number().over(w) > 1, F.lit("duplicate_key"))
+    reasons = F.array(*row_reasons(k), duplicate)
     return k.withColumn("reasons", F.filter(reasons, lambda x: x.isNotNull())).drop("_tx_key")
 
 
+def guarded(rows: DataFrame) -> DataFrame:
+    """``rows`` unchanged, except that a row breaking a per-row rule fails the job.
+
+    The check is folded into the ``id`` column, so it runs inside the write itself.
+    """
+    reasons = F.filter(F.array(*row_reasons(rows)), lambda x: x.isNotNull())
+    bad = F.raise_error(
+        F.concat(F.lit("row breaks the event log's rules: "), F.array_join(reasons, ","))
+    )
+    return rows.withColumn("id", F.when(F.size(reasons) > 0, bad).otherwise(F.col("id")))
+
+
 def validate_events(events: DataFrame) -> DataFrame:
     """Stored rows that break a constraint of the log, with every broken rule named."""
     return violations(events).where(F.size("reasons") > 0).select("id", "reasons")
