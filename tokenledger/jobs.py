@@ -484,3 +484,58 @@ def fetch_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return index.backfill_block_times(
         _store_over_log(spark, data_dir), read_table(spark, data_dir, "block_times")
     )
+
+
+# ---- streams (each runs to the end of the available files, then returns its table) ---------
+
+
+def _ledger_stream(spark: SparkSession, data_dir: str):
+    from tokenledger.sources.tables import fresh_dir
+    from tokenledger.streaming.ledger import event_stream, start_ledger_stream
+
+    stream = event_stream(spark, data_dir, "chain_events.parquet")
+    state, query = start_ledger_stream(
+        stream, fresh_dir(spark, "ledger-state"), fresh_dir(spark, "ledger-checkpoint")
+    )
+    query.awaitTermination()
+    return state
+
+
+def stream_current_balances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current balances maintained from the event log read as a stream."""
+    return _ledger_stream(spark, data_dir).current_balances()
+
+
+def stream_current_delegate_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest voting power per delegate maintained from the event stream."""
+    return _ledger_stream(spark, data_dir).current_delegate_power()
+
+
+def stream_current_delegations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current delegations and present balances maintained from the event stream."""
+    return _ledger_stream(spark, data_dir).current_delegations()
+
+
+def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the event stream that break the log's rules, with reasons."""
+    return _ledger_stream(spark, data_dir).quarantine()
+
+
+def stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw archive streamed into a store holding the stored log; the rows it appended."""
+    from tokenledger.sources.tables import fresh_dir
+    from tokenledger.streaming.indexer import StoreIndexer, raw_log_stream, start_store_indexer
+
+    store = _store_over_log(spark, data_dir)
+    base = store.state()[1]["log"]
+    raw, specs = _raw(spark, data_dir)
+    indexer = StoreIndexer(store, specs, read_table(spark, data_dir, "block_times"), TOKEN_CONTRACT)
+    query = start_store_indexer(
+        raw_log_stream(spark, data_dir, "raw_logs.parquet"), indexer, fresh_dir(spark, "index-checkpoint")
+    )
+    query.awaitTermination()
+    state = store.state()[1]
+    appended = [p for p in state["log"] if p not in base]
+    from tokenledger.operators.ingest import backfill_timestamps
+
+    return backfill_timestamps(store.segment_events(appended), store.block_times(state))

@@ -27,16 +27,21 @@ def first_copies(events: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["event_type", "tx_key", "log_index"], [F.col("id").asc()])
 
 
+def complete_args(rows: DataFrame, kind: str) -> DataFrame:
+    """Rows whose arguments are a JSON object holding the kind's keys, parsed into ``a``."""
+    keys = KIND_ARGS[kind]
+    parsed = rows.withColumn("a", parse_args("args", keys))
+    complete = reduce(
+        lambda x, y: x & y, [F.col("a")[k].isNotNull() for k in keys], is_json_object("args")
+    )
+    return parsed.where(complete)
+
+
 def stored_logs(events: DataFrame, kind: str) -> DataFrame:
     """Logs of one kind as derived tables count them, with arguments parsed into ``a``.
 
     The kind filter comes first so that it reaches the Parquet scan; the key holds the kind,
     so deduplicating within it is the same as deduplicating the whole log.
     """
-    keys = KIND_ARGS[kind]
     firsts = first_copies(events.where(F.col("event_type") == F.lit(kind)))
-    parsed = firsts.withColumn("a", parse_args("args", keys))
-    complete = reduce(
-        lambda x, y: x & y, [F.col("a")[k].isNotNull() for k in keys], is_json_object("args")
-    )
-    return parsed.where(complete)
+    return complete_args(firsts, kind)
