@@ -64,7 +64,7 @@ def test_partitioning_and_bucket_width_do_not_matter(spark, ts, parts):
 @given(st.lists(st.integers(0, 2**256 - 1), min_size=1, max_size=20))
 def test_uint256_words_decode_exactly(spark, values):
     df = spark.createDataFrame([(format(v, "064x"),) for v in values], "w string")
-    got = [r[0] for r in df.select(F.expr(words.uint256_sql("w"))).collect()]
+    got = [r.t for r in words.with_uint256_text(df, "w", "t").collect()]
     assert got == [str(v) for v in values]
 
 

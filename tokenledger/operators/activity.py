@@ -14,6 +14,7 @@ from tokenledger.functions.columns import utc_day
 from tokenledger.operators.balances import balance_changes, rank_top
 from tokenledger.operators.relational import latest_per_key
 from tokenledger.schemas import AMOUNT, ZERO_ADDRESS
+from tokenledger.sources.tables import materialize
 
 # Width (blocks) of the buckets used to match blocks to day intervals.
 DAY_MATCH_BUCKET = 10_000
@@ -157,8 +158,8 @@ def holder_concentration(current: DataFrame) -> DataFrame:
     prefix sum over the bounded bucket table finds the bucket where the running sum passes
     half the supply, and only that bucket's distinct values are ordered.
     """
-    pos = positive_balances(current).select(
-        "address", F.col("current_balance").alias("balance")
+    pos = materialize(
+        positive_balances(current).select("address", F.col("current_balance").alias("balance"))
     )
     text = F.col("balance").cast("string")
     vb = F.struct(F.length(text).alias("len"), F.substring(text, 1, 3).alias("lead"))
@@ -257,7 +258,7 @@ def holders_over_time(
     timed = transfer_rows.select("block_number").distinct().join(
         clock.select("block_number", "day"), "block_number"
     )
-    days = timed.groupBy("day").agg(F.max("block_number").alias("last_block"))
+    days = materialize(timed.groupBy("day").agg(F.max("block_number").alias("last_block")))
     # One row per day in the chain's span: bounded, so an unpartitioned window is safe.
     by_day = Window.orderBy("day")
     intervals = days.withColumn(

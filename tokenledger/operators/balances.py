@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tokenledger.functions import wide
 from tokenledger.functions.columns import address, amount, hash_hex, negate, tokens_text
-from tokenledger.operators.relational import as_of, key_offsets, latest_per_key, running_totals
+from tokenledger.operators.relational import as_of, latest_per_key, running_totals
 from tokenledger.operators.stored import stored_logs
 from tokenledger.schemas import AMOUNT, ZERO_ADDRESS
 
@@ -73,32 +73,13 @@ def balance_history(events: DataFrame) -> DataFrame:
     )
 
 
-def _with_unique_id(history: DataFrame) -> DataFrame:
-    """Adds ``unique_id``: rows numbered from 1 in (address, block_number) order, no gaps.
-
-    ``history`` carries ``_pos`` (position within the address) and ``_rows`` (rows of the
-    address). Addresses are numbered with a two-level prefix sum, never one global window.
-    """
-    per_address = history.where(F.col("_pos") == 1).select("address", "_rows")
-    before = key_offsets(per_address, "address", "_rows", "_before")
-    return history.join(before, "address").withColumn(
-        "unique_id", (F.col("_before") + F.col("_pos")).cast("long")
-    )
-
-
 def token_balances(events: DataFrame) -> DataFrame:
     """Balance history: one row per (address, block) with a debit or credit, and its ordinal."""
     deltas = block_deltas(balance_changes(transfers(events)))
     history = running_totals(
-        deltas,
-        "address",
-        "block_number",
-        ["block_change"],
-        ["balance"],
-        position_col="_pos",
-        key_rows_col="_rows",
+        deltas, "address", "block_number", ["block_change"], ["balance"], ordinal_col="unique_id"
     )
-    return _with_unique_id(history).select("address", "block_number", "balance", "unique_id")
+    return history.select("address", "block_number", "balance", "unique_id")
 
 
 def current_token_balances(events: DataFrame) -> DataFrame:
@@ -233,16 +214,9 @@ def wide_token_balances(events: DataFrame) -> DataFrame:
     deltas = changes.groupBy("address", "block_number").agg(
         *[F.sum(c).cast(AMOUNT).alias(c) for c in limbs]
     )
-    history = running_totals(
-        deltas,
-        "address",
-        "block_number",
-        limbs,
-        [f"r{c}" for c in limbs],
-        position_col="_pos",
-        key_rows_col="_rows",
+    out = running_totals(
+        deltas, "address", "block_number", limbs, [f"r{c}" for c in limbs], ordinal_col="unique_id"
     )
-    out = _with_unique_id(history)
     return out.select(
         "address",
         "block_number",

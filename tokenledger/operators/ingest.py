@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenledger.functions.columns import hash_key, is_json_object
 from tokenledger.operators.relational import latest_per_key
 from tokenledger.schemas import CHUNK_SIZE, STORED_KINDS
+from tokenledger.sources.tables import materialize
 
 KEY = ("event_type", "_tx_key", "log_index")
 
@@ -70,8 +71,10 @@ def new_events(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     batch, so the stored log is scanned but never shuffled whole when the batch is small;
     the batch is then anti-joined with those few matches.
     """
-    batch = latest_per_key(
-        _keyed(incoming), list(KEY), [F.col("block_number"), F.col("block_hash"), F.col("args")]
+    batch = materialize(
+        latest_per_key(
+            _keyed(incoming), list(KEY), [F.col("block_number"), F.col("block_hash"), F.col("args")]
+        )
     )
     batch_keys = batch.select(*KEY)
     stored_keys = _keyed(stored).select(*KEY)
@@ -87,7 +90,7 @@ def assign_event_ids(new: DataFrame, stored: DataFrame) -> DataFrame:
     maximum), a prefix sum over groups, a prefix sum over blocks within each group, and a
     row number within each block.
     """
-    rows = _keyed(new)
+    rows = materialize(_keyed(new))
     per_block = rows.groupBy("block_number").agg(F.count(F.lit(1)).alias("_n"))
     per_block = per_block.withColumn("_g", F.floor(F.col("block_number") / ID_BLOCK_GROUP).cast("long"))
     groups = per_block.groupBy("_g").agg(F.sum("_n").alias("_gn"))

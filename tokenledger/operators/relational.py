@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tokenledger.sources.tables import materialize
+
 # Width of an order-column bucket for running totals and as-of lookups (blocks).
 DEFAULT_BUCKET_WIDTH = 100_000
 
@@ -46,16 +48,19 @@ def running_totals(
     value_cols: Sequence[str],
     out_cols: Sequence[str],
     bucket_width: int = DEFAULT_BUCKET_WIDTH,
-    position_col: str | None = None,
-    key_rows_col: str | None = None,
+    ordinal_col: str | None = None,
 ) -> DataFrame:
     """Running sums of ``value_cols`` per ``key`` in ``order_col`` order.
 
-    Rows must be unique per (key, order_col). Optionally adds ``position_col``, the 1-based
-    position of the row within its key, and ``key_rows_col``, the number of rows of its key.
+    Rows must be unique per (key, order_col). With ``ordinal_col``, rows are also numbered
+    from 1 without gaps in (key, order_col) order, keys in binary order.
+
+    The input is materialized once, as both the windowed rows and the per-bucket totals read
+    it. Carry-ins and key offsets are computed on the small per-(key, bucket) table, which
+    then joins the windowed rows once, on the partitioning they already have.
     """
     types = {v: df.schema[v].dataType for v in value_cols}
-    d = df.withColumn("_rt_b", _bucket(order_col, bucket_width))
+    d = materialize(df.withColumn("_rt_b", _bucket(order_col, bucket_width)))
     w_local = Window.partitionBy(key, "_rt_b").orderBy(order_col)
     frame = w_local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = d.select(
@@ -73,20 +78,27 @@ def running_totals(
         key,
         "_rt_b",
         *[
-            F.coalesce(F.sum(f"_rt_bsum_{i}").over(w_prev), F.lit(0).cast(types[v])).alias(f"_rt_before_{i}")
+            F.coalesce(F.sum(f"_rt_bsum_{i}").over(w_prev), F.lit(0).cast(types[v])).alias(
+                f"_rt_before_{i}"
+            )
             for i, v in enumerate(value_cols)
         ],
         F.coalesce(F.sum("_rt_bcnt").over(w_prev), F.lit(0).cast("long")).alias("_rt_cnt_before"),
         F.sum("_rt_bcnt").over(Window.partitionBy(key)).alias("_rt_key_rows"),
     )
+    if ordinal_col:
+        firsts = offsets.where(F.col("_rt_cnt_before") == 0).select(key, "_rt_key_rows")
+        before = key_offsets(firsts, key, "_rt_key_rows", "_rt_key_before")
+        offsets = offsets.join(before, key)
     out = local.join(offsets, [key, "_rt_b"])
     for i, (v, o) in enumerate(zip(value_cols, out_cols)):
         out = out.withColumn(o, (F.col(f"_rt_run_{i}") + F.col(f"_rt_before_{i}")).cast(types[v]))
-    if position_col:
-        out = out.withColumn(position_col, F.col("_rt_pos") + F.col("_rt_cnt_before"))
-    if key_rows_col:
-        out = out.withColumn(key_rows_col, F.col("_rt_key_rows"))
-    scratch = ["_rt_b", "_rt_pos", "_rt_cnt_before", "_rt_key_rows"]
+    if ordinal_col:
+        out = out.withColumn(
+            ordinal_col,
+            (F.col("_rt_key_before") + F.col("_rt_cnt_before") + F.col("_rt_pos")).cast("long"),
+        )
+    scratch = ["_rt_b", "_rt_pos", "_rt_cnt_before", "_rt_key_rows", "_rt_key_before"]
     for i in range(len(value_cols)):
         scratch += [f"_rt_run_{i}", f"_rt_before_{i}"]
     return out.drop(*scratch)
@@ -131,6 +143,8 @@ def as_of(
     order_col). Returns ``points`` with ``out_col``, NULL where the key has no earlier row.
     """
     vtype = history.schema[value_col].dataType
+    history = materialize(history)
+    points = materialize(points)
     h = history.select(
         key, order_col, F.col(value_col).alias("_v"), F.lit(0).alias("_kind")
     ).withColumn("_b", _bucket(order_col, bucket_width))
@@ -190,7 +204,7 @@ def rank_desc(
     key, plus one; both counts are prefix sums done in two levels, so no window ever sees
     more than one coarse bucket of values or one key-prefix group of a tie.
     """
-    d = df.withColumn("_vb", _magnitude_bucket(F.col(value_col)))
+    d = materialize(df.withColumn("_vb", _magnitude_bucket(F.col(value_col))))
 
     # Rows with a larger value: per distinct value, then per magnitude bucket.
     per_value = d.groupBy("_vb", value_col).agg(F.count(F.lit(1)).alias("_n"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.functions.columns import address, bytes_hex, hash_key
-from tokenledger.functions.words import value_sql
+from tokenledger.functions.words import address_text, bytes32_text, with_uint256_texts
 from tokenledger.schemas import AMOUNT_ARGS, CHUNK_SIZE, KIND_ARGS
 
 # Reasons a raw log does not decode, in the order they are checked.
@@ -47,14 +47,38 @@ def _classified(raw: DataFrame, event_specs: DataFrame) -> DataFrame:
     return joined.withColumn("_reason", reason)
 
 
-def _decoded_args() -> Column:
-    word = (
-        "CASE WHEN x.indexed THEN substring(lower(topics[x.slot + 1]), 3, 64) "
-        "ELSE substring(_data, x.slot * 64 + 1, 64) END"
-    )
-    return F.expr(
-        f"map_from_entries(transform(_inputs, x -> struct(x.name, {value_sql('x.type', word)})))"
-    )
+def _slot_values(ok: DataFrame, slots: int) -> DataFrame:
+    """Adds ``args``: each input's name mapped to its decoded text, in declared order.
+
+    Input ``i`` takes its word from ``topics[1 + slot]`` if indexed, else from the data
+    words; ``slots`` is the largest number of inputs of any definition.
+    """
+    words = {}
+    for i in range(slots):
+        spec = F.get("_inputs", i)
+        words[f"_w{i}"] = F.when(
+            spec["indexed"], F.substring(F.lower(F.get("topics", spec["slot"] + 1)), 3, 64)
+        ).otherwise(F.substring(F.col("_data"), spec["slot"] * 64 + 1, 64))
+    df = ok.withColumns(words)
+    is_int = [F.get("_inputs", i)["type"].startswith("uint") | (F.get("_inputs", i)["type"] == "bool") for i in range(slots)]
+    df = with_uint256_texts(df, list(words), [f"_int{i}" for i in range(slots)], is_int)
+    values = {}
+    for i in range(slots):
+        spec = F.get("_inputs", i)
+        kind = spec["type"]
+        values[f"_v{i}"] = (
+            F.when(kind == "address", address_text(F.col(f"_w{i}")))
+            .when(kind.startswith("uint"), F.col(f"_int{i}"))
+            .when(kind == "bool", F.when(F.col(f"_int{i}") == "0", F.lit("false")).otherwise(F.lit("true")))
+            .otherwise(bytes32_text(F.col(f"_w{i}")))
+        )
+        values[f"_k{i}"] = spec["name"]
+    df = df.withColumns(values)
+    n = F.size("_inputs")
+    names = F.slice(F.array(*[F.col(f"_k{i}") for i in range(slots)]), 1, n)
+    values = F.slice(F.array(*[F.col(f"_v{i}") for i in range(slots)]), 1, n)
+    scratch = [f"_{p}{i}" for p in ("w", "int", "v", "k") for i in range(slots)]
+    return df.withColumn("args", F.map_from_arrays(names, values)).drop(*scratch)
 
 
 def decode_logs(raw: DataFrame, event_specs: DataFrame) -> DataFrame:
@@ -65,11 +89,14 @@ def decode_logs(raw: DataFrame, event_specs: DataFrame) -> DataFrame:
     digits per other input. Addresses come out as lower-case ``0x`` text, integers as exact
     decimal digits (up to 78), and ``bytes32`` as lower-case ``0x`` hex.
     """
+    # The definitions table is the contract's fixed event list: reading its widest input
+    # list is a bounded lookup.
+    slots = event_specs.agg(F.max(F.size("inputs"))).first()[0] or 0
     ok = _classified(raw, event_specs).where(F.col("_reason").isNull())
-    return ok.select(
+    return _slot_values(ok, slots).select(
         address("address").alias("contract"),
         "event_name",
-        _decoded_args().alias("args"),
+        "args",
         "block_number",
         F.lower("block_hash").alias("block_hash"),
         F.lower("transaction_hash").alias("transaction_hash"),

@@ -57,3 +57,16 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], CHAIN_EVENTS)
     return spark.read.schema(CHAIN_EVENTS).parquet(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder, read back.
+
+    Used where a plan reads the same shuffled intermediate in several branches: the branches
+    then read the written result instead of each recomputing the scan and the shuffles.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(work_root(spark), "lineage"))
+    return df.checkpoint(eager=True)
