@@ -107,3 +107,67 @@ def test_failed_lookup_is_retried_by_the_next_run(spark, base):
     times = dict(rows(store.events().select("id", "block_timestamp")))
     assert times[14] == 1030
     assert times[1] == 1000
+
+
+def fake_node(logs, times, failing_blocks=()):
+    """Fetch functions of an in-process stand-in for a node, serving made-up logs and times.
+
+    They are closures, so Spark ships them to its Python workers by value.
+    """
+    failing = set(failing_blocks)
+
+    def fetch(kind, start, end):
+        return [log for log in logs if log["event"] == kind and start <= log["blockNumber"] <= end]
+
+    def fetch_time(block):
+        if block in failing:
+            raise TimeoutError("no answer")
+        return times[block]
+
+    return fetch, fetch_time
+
+
+def node_logs():
+    from ledger import A, B, C, Z, tx
+
+    # Made-up logs for the stand-in node.
+    def log(n, kind, block, args):
+        return {"event": kind, "args": args, "logIndex": n, "transactionIndex": 0,
+                "transactionHash": tx(n), "address": "0xToken", "blockHash": "0x" + "ab" * 32,
+                "blockNumber": block}
+
+    return [
+        log(1, "Transfer", 100, {"from": Z, "to": A, "value": 1000}),
+        log(2, "Transfer", 150_000, {"from": A, "to": B, "value": 300}),
+        log(3, "DelegateChanged", 100, {"delegator": A, "fromDelegate": Z, "toDelegate": C}),
+        log(4, "DelegateVotesChanged", 250_001, {"delegate": C, "previousBalance": 0, "newBalance": 700}),
+    ]
+
+
+def test_update_against_a_node_resumes_and_retries_times(spark):
+    logs_ = node_logs()
+    times = {b: b * 12 for b in (100, 150_000, 250_001)}
+    store = EventStore.open(spark, new_root())
+    fetch, fetch_time = fake_node(logs_, times, failing_blocks={150_000})
+    first = index.update(store, fetch, fetch_time, 0, 300_000)
+    assert first.count() == 4
+    assert store.events().where("block_number = 150000 and block_timestamp is null").count() == 1
+    fetch, fetch_time = fake_node(logs_, times)
+    second = index.update(store, fetch, fetch_time, 0, 300_000)
+    assert second.count() == 0
+    assert store.events().where("block_timestamp is null").count() == 0
+    balances = dict(rows(store.view("current_token_balances").select("address", "current_balance")))
+    from ledger import A, B
+    assert balances[A] == 700 and balances[B] == 300
+
+
+def test_a_failing_range_fails_the_pass_and_keeps_the_store(spark):
+    store = EventStore.open(spark, new_root())
+
+    def broken(kind, start, end):
+        raise ConnectionError("node went away")
+
+    version = store.state()[0]
+    with pytest.raises(Exception):
+        index.update(store, broken, lambda b: 0, 0, 10)
+    assert store.state()[0] == version

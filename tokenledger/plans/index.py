@@ -17,7 +17,7 @@ from tokenledger.operators import archive, ingest
 from tokenledger.plans.store import EventStore, prepare_append, prepare_block_times, prepare_views
 from tokenledger.schemas import STORED_KINDS
 from tokenledger.sources import headers as header_source
-from tokenledger.sources.logs import normalize_decoded, normalize_events
+from tokenledger.sources.logs import fetch_logs, normalize_decoded, normalize_events
 
 
 def _now() -> dt.datetime:
@@ -114,3 +114,36 @@ def backfill_block_times(store: EventStore, block_headers: DataFrame) -> DataFra
     written.where(F.col("error").isNull()).select("block_number", "block_timestamp").write.parquet(found)
     store.manifest.commit(version, {**state, "block_times": state["block_times"] + [found]})
     return written
+
+
+def update(
+    store: EventStore,
+    fetch,
+    fetch_time,
+    start_block: int,
+    head: int,
+    kinds: Sequence[str] = STORED_KINDS,
+    chunk_size: int = 100_000,
+) -> DataFrame:
+    """One catch-up pass against a node: resume, fetch by ranges, append, look up times, refresh.
+
+    ``fetch(event_type, start, end)`` returns decoded logs of a block range and
+    ``fetch_time(block_number)`` a block's Unix time; both run in the tasks. Failed time
+    lookups stay NULL and are asked again by the next pass; a failed log fetch fails the pass,
+    which then leaves the store as it was. Returns the appended rows.
+    """
+    version, state = store.state()
+    cursors = ingest.resume_points(store.raw_events(state), start_block, kinds)
+    ranges = ingest.block_ranges(cursors, head, chunk_size)
+    decoded = fetch_logs(ranges, fetch)
+    now = _now()
+    folder, appended = prepare_append(store, state, normalize_events(decoded), now)
+    state = {**state, "log": state["log"] + [folder]}
+    requested = ingest.missing_timestamp_blocks(store.raw_events(state), store.block_times(state))
+    looked = header_source.fetch_block_times(requested, fetch_time)
+    times = store.manifest.new_folder("block_times")
+    looked.where(F.col("error").isNull()).select("block_number", "block_timestamp").write.parquet(times)
+    state = {**state, "block_times": state["block_times"] + [times]}
+    views = prepare_views(store, store.events(state), now)
+    store.manifest.commit(version, {**state, "views": views})
+    return ingest.backfill_timestamps(appended, store.block_times(state))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tokenledger.functions.columns import address, bytes_hex, hash_key
 from tokenledger.functions.words import address_text, bytes32_text, with_uint256_texts
-from tokenledger.schemas import AMOUNT_ARGS, CHUNK_SIZE, KIND_ARGS
+from tokenledger.schemas import AMOUNT_ARGS, CHUNK_SIZE, DECODED_LOGS, KIND_ARGS
 
 # Reasons a raw log does not decode, in the order they are checked.
 REJECT_REASONS = ("unknown_topic", "topic_count", "data_length")
@@ -195,3 +195,45 @@ def normalize_decoded(decoded: DataFrame) -> DataFrame:
         F.concat(F.lit("0x"), hash_key("block_hash")).alias("block_hash"),
         "block_number",
     )
+
+
+def fetch_logs(ranges: DataFrame, fetch) -> DataFrame:
+    """Decoded logs fetched per (event_type, range_start, range_end) range by ``fetch``.
+
+    ``fetch(event_type, start, end)`` runs in the tasks and returns an iterable of mappings
+    with the decoded-log fields (``event``, ``args``, ``logIndex``, ``transactionIndex``,
+    ``transactionHash``, ``address``, ``blockHash``, ``blockNumber``); hashes may be bytes or
+    hex text. A failing range fails the task, and with it the whole read, as a partial fetch
+    would leave a gap below the next resume point. ``fetch`` must have no side effects, since a
+    retried task calls it again.
+    """
+    import pandas as pd
+
+    def to_bytes(v):
+        if isinstance(v, (bytes, bytearray)):
+            return bytes(v)
+        text = str(v)
+        return bytes.fromhex(text[2:] if text.lower().startswith("0x") else text)
+
+    def run(batches):
+        for pdf in batches:
+            rows = []
+            for kind, start, end in zip(pdf["event_type"], pdf["range_start"], pdf["range_end"]):
+                for log in fetch(kind, int(start), int(end)):
+                    rows.append(
+                        {
+                            "event": log["event"],
+                            "args": {k: str(v) for k, v in dict(log["args"]).items()},
+                            "logIndex": int(log["logIndex"]),
+                            "transactionIndex": int(log["transactionIndex"]),
+                            "transactionHash": to_bytes(log["transactionHash"]),
+                            "address": log["address"],
+                            "blockHash": to_bytes(log["blockHash"]),
+                            "blockNumber": int(log["blockNumber"]),
+                        }
+                    )
+            yield pd.DataFrame(rows, columns=DECODED_LOGS.fieldNames())
+
+    # One range per task: a fetch is I/O bound and ranges are few per run.
+    spread = ranges.repartition(F.col("event_type"), F.col("range_start"))
+    return spread.mapInPandas(run, DECODED_LOGS)
