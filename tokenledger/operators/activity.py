@@ -7,6 +7,8 @@ out of day-level reports (their transfers still count in balances).
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -136,18 +138,38 @@ def positive_balances(current: DataFrame) -> DataFrame:
 
 
 def approx_balance_percentiles(current: DataFrame, percentiles=PERCENTILES) -> DataFrame:
-    """Approximate percentiles of positive holder balances; each value occurs in the data."""
+    """Approximate percentiles of positive holder balances; each value occurs in the data.
+
+    Spark's quantile sketch works on doubles, which cannot hold 27-digit balances exactly, so
+    each sketched quantile is snapped to the nearest actual balance (the largest at or below
+    it, or the smallest at or above it) in one exact pass. Only the quantile values, one per
+    percentile, reach the driver.
+    """
     ps = [float(p) for p in percentiles]
-    q = positive_balances(current).agg(
-        F.percentile_approx("current_balance", ps, 10000).alias("_q")
-    )
-    return q.select(
-        F.inline(
-            F.arrays_zip(
-                F.array(*[F.lit(p) for p in ps]).alias("p"), F.col("_q").alias("balance")
-            )
+    pos = positive_balances(current).select(F.col("current_balance").alias("b"))
+    sketched = pos.agg(F.percentile_approx(F.col("b").cast("double"), ps, 10000)).first()[0]
+    sketched = sketched or [None] * len(ps)
+    picks = []
+    for p, q in zip(ps, sketched):
+        if q is None:
+            picks.append(F.lit(None).cast(AMOUNT).alias(f"_p{len(picks)}"))
+            continue
+        target = F.lit(Decimal(q).to_integral_value()).cast(AMOUNT)
+        below = F.max(F.when(F.col("b") <= target, F.col("b")))
+        above = F.min(F.when(F.col("b") >= target, F.col("b")))
+        picks.append(
+            F.when(below.isNull(), above)
+            .when(above.isNull(), below)
+            .when(target - below <= above - target, below)
+            .otherwise(above)
+            .cast(AMOUNT)
+            .alias(f"_p{len(picks)}")
         )
-    ).select(F.col("p").cast("double"), F.col("balance").cast(AMOUNT))
+    row = pos.agg(*picks)
+    pairs = [F.struct(F.lit(p).alias("p"), F.col(f"_p{i}").alias("balance")) for i, p in enumerate(ps)]
+    return row.select(F.inline(F.array(*pairs))).select(
+        F.col("p").cast("double"), F.col("balance").cast(AMOUNT)
+    )
 
 
 def holder_concentration(current: DataFrame) -> DataFrame:
