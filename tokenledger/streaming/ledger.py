@@ -4,14 +4,15 @@ The stream reads event-log files in any order and has no watermark: a late row f
 block is never dropped, because dropping one transfer would make every later balance of both
 parties wrong. Each micro-batch runs through ``foreachBatch``:
 
-1. The batch is appended to a *seen* table (every row ever received, with its per-row rule
-   checks). For every key in the batch, the lowest id among all copies seen so far is the
-   key's winner. A batch row that beats an earlier winner *retracts* it.
+1. A stateful step keyed by the natural key keeps each key's winning copy (the lowest id
+   seen so far) in Spark's state store and emits what each arriving row changes: a new
+   winner is *added*; a lower-id copy arriving later *retracts* the earlier winner; other
+   copies are *duplicates*. Received rows are also appended to a *seen* table.
 2. Balances are updated from the changes of added winners minus those of retracted ones.
 3. Latest voting power per delegate and latest delegation per delegator are merged from
    added winners; entities touched by a retraction are recomputed from the seen winners.
-4. Quarantine: rows of the batch's keys are re-checked, so a copy that turns out to repeat a
-   lower id moves to the quarantine even if it arrived first.
+4. Quarantine: rows failing a per-row check, and every duplicate (with ``duplicate_key``),
+   so a copy that turns out to repeat a lower id moves there even if it arrived first.
 
 State tables live in a store folder with a manifest; each batch publishes one new version
 recording its batch id, so a batch replayed after a restart is skipped and readers always see
@@ -20,10 +21,11 @@ a consistent set of tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tokenledger.functions.columns import address, amount, hash_key
 from tokenledger.operators import ingest
@@ -44,6 +46,9 @@ SEEN_SCHEMA = T.StructType(
     ]
 )
 
+# A key change emitted by the per-key state: a received row and what it does to its key.
+CHANGE_SCHEMA = T.StructType(list(SEEN_SCHEMA.fields) + [T.StructField("change", T.StringType())])
+
 TABLES = {
     "balances": "address string, latest_block_number bigint, current_balance decimal(38,0), rows bigint",
     "power": "delegate_address string, voting_power decimal(38,0), block_number bigint, "
@@ -116,38 +121,26 @@ class LedgerState:
 
     # -- one micro-batch ----------------------------------------------------------------------
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch of key changes (see ``key_changes``) into the state tables."""
         version, state = self.manifest.current()
         if batch_id <= state["batch"]:
             return
-        spark = self.spark
-
-        rows = batch.select(*CHAIN_EVENTS.fieldNames()).withColumn(
-            "tx_key", hash_key("transaction_hash")
-        )
-        rows = rows.withColumn("checks", F.filter(F.array(*ingest.row_reasons(rows)), lambda x: x.isNotNull()))
+        batch_folder = self.manifest.new_folder("changes")
+        changes.write.parquet(batch_folder)
+        changes = self.spark.read.schema(CHANGE_SCHEMA).parquet(batch_folder)
         seg = self.manifest.new_folder("seen")
-        rows.write.parquet(seg)
-        rows = spark.read.schema(SEEN_SCHEMA).parquet(seg)
-
-        old = self.seen(state)
-        batch_keys = rows.select(*KEY).distinct()
-        touched_old = old.join(batch_keys, KEY, "left_semi")
-        prior = latest_per_key(touched_old, KEY, [F.col("id").asc()])
-        everything = touched_old.unionByName(rows)
-        winners = latest_per_key(everything, KEY, [F.col("id").asc()])
-        added = winners.join(prior.select(*KEY, F.col("id").alias("_prior")), KEY, "left").where(
-            F.col("_prior").isNull() | (F.col("id") < F.col("_prior"))
-        ).drop("_prior")
-        retracted = prior.join(winners.select(*KEY, F.col("id").alias("_win")), KEY).where(
-            F.col("_win") < F.col("id")
-        ).drop("_win")
+        changes.where(F.col("change") != "retract").select(*SEEN_SCHEMA.fieldNames()).write.parquet(seg)
+
+        added = changes.where(F.col("change") == "add")
+        retracted = changes.where(F.col("change") == "retract")
+        duplicates = changes.where(F.col("change") == "duplicate")
 
         tables = dict(state["tables"])
         tables["balances"] = self._write(self._balances(state, added, retracted), "balances")
         all_seen = self._read(state["seen"] + [seg], SEEN_SCHEMA)
         # Retractions are rare (a lower-id copy arriving after a higher one); only then is
-        # any entity recomputed from the seen history.
+        # any entity recomputed from the received history.
         has_retractions = not retracted.isEmpty()
         tables["power"] = self._write(
             self._power(state, added, retracted, all_seen, has_retractions), "power"
@@ -155,12 +148,20 @@ class LedgerState:
         tables["delegations"] = self._write(
             self._delegations(state, added, retracted, all_seen, has_retractions), "delegations"
         )
-        quarantine, newly_bad, clean = self._quarantine(state, everything)
-        tables["quarantine"] = self._write(quarantine, "quarantine")
-        withdrawn = self.table("withdrawn", state).unionByName(newly_bad).distinct()
+        bad = added.where(F.size("checks") > 0).select("id", F.col("checks").alias("reasons")).unionByName(
+            duplicates.select(
+                "id", F.concat(F.col("checks"), F.array(F.lit("duplicate_key"))).alias("reasons")
+            )
+        )
+        kept = self.table("quarantine", state).join(bad.select("id"), "id", "left_anti")
+        tables["quarantine"] = self._write(kept.unionByName(bad), "quarantine")
+        # A retracted winner that had passed every check leaves the clean output.
+        withdrawn = self.table("withdrawn", state).unionByName(
+            retracted.where(F.size("checks") == 0).select("id")
+        )
         tables["withdrawn"] = self._write(withdrawn, "withdrawn")
         clean_seg = self.manifest.new_folder("clean")
-        clean.write.parquet(clean_seg)
+        added.where(F.size("checks") == 0).select(*SEEN_SCHEMA.fieldNames()).write.parquet(clean_seg)
 
         self.manifest.commit(
             version,
@@ -271,30 +272,6 @@ class LedgerState:
             [F.col("block_number").desc(), F.col("log_index").desc(), F.col("id").asc()],
         )
 
-    def _quarantine(self, state, everything):
-        """Re-check every seen row of the batch's keys; returns (quarantine, withdrawn, clean)."""
-        w = Window.partitionBy(*KEY).orderBy("id")
-        checked = everything.withColumn(
-            "reasons",
-            F.filter(
-                F.concat(
-                    F.col("checks"),
-                    F.array(F.when(F.row_number().over(w) > 1, F.lit("duplicate_key"))),
-                ),
-                lambda x: x.isNotNull(),
-            ),
-        )
-        bad = checked.where(F.size("reasons") > 0).select("id", "reasons")
-        old = self.table("quarantine", state).join(checked.select("id"), "id", "left_anti")
-        quarantine = old.unionByName(bad)
-        # Rows judged clean earlier that now repeat a lower id leave the clean output.
-        clean_before = self._read(state["clean"], SEEN_SCHEMA).select("id")
-        newly_bad = bad.select("id").join(clean_before, "id", "left_semi")
-        clean = checked.where(F.size("reasons") == 0).join(clean_before, "id", "left_anti").drop(
-            "reasons"
-        )
-        return quarantine, newly_bad, clean
-
 
 def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int = 1) -> DataFrame:
     """Stored event-log files in ``folder`` read as a stream with the log's fixed schema."""
@@ -306,12 +283,91 @@ def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     )
 
 
+def key_changes(rows: DataFrame) -> DataFrame:
+    """Per natural key, the changes each arriving row makes, tracked in Spark's state store.
+
+    The state of a key is its winning copy, the lowest id seen so far. A row that becomes the
+    winner is emitted as ``add``; if it displaces an earlier winner, that one is emitted as
+    ``retract`` and as ``duplicate``; every other copy is a ``duplicate``. Only the keys of
+    the micro-batch are touched, whatever the size of the history.
+    """
+    names = SEEN_SCHEMA.fieldNames()
+    int_fields = {f.name for f in SEEN_SCHEMA.fields if isinstance(f.dataType, (T.LongType, T.IntegerType))}
+
+    def plain(name, value):
+        import datetime
+
+        import pandas as pd
+
+        if isinstance(value, (list, tuple)):
+            return list(value)
+        if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
+            value = value.tolist()
+            if isinstance(value, list):
+                return value
+        if value is None or (not isinstance(value, (list, str)) and pd.isna(value)):
+            return None
+        if name in int_fields:
+            return int(value)
+        if isinstance(value, pd.Timestamp):
+            return value.to_pydatetime()
+        if isinstance(value, datetime.datetime):
+            return value
+        return value
+
+    def step(key, batches, group_state):
+        import pandas as pd
+
+        rows_ = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
+        records = [
+            {c: plain(c, v) for c, v in zip(names, rec)}
+            for rec in rows_[names].itertuples(index=False, name=None)
+        ]
+        out = []
+        best, rest = records[0], records[1:]
+        if group_state.exists:
+            winner = {c: plain(c, v) for c, v in zip(names, group_state.get)}
+            if best["id"] is not None and (winner["id"] is None or best["id"] < winner["id"]):
+                out += [{**winner, "change": "retract"}, {**winner, "change": "duplicate"}]
+                out.append({**best, "change": "add"})
+                group_state.update(tuple(best[c] for c in names))
+            else:
+                rest = records
+        else:
+            out.append({**best, "change": "add"})
+            group_state.update(tuple(best[c] for c in names))
+        out += [{**r, "change": "duplicate"} for r in rest]
+        yield pd.DataFrame(out, columns=names + ["change"])
+
+    return rows.groupBy(*KEY).applyInPandasWithState(
+        step, CHANGE_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
 def start_ledger_stream(
     events_stream: DataFrame, state_root: str, checkpoint: str, available_now: bool = True
 ) -> tuple[LedgerState, StreamingQuery]:
-    """Start the stream that keeps the ledger state at ``state_root`` up to date."""
-    state = LedgerState(events_stream.sparkSession, state_root)
-    writer = events_stream.writeStream.foreachBatch(state.apply).option(
+    """Start the stream that keeps the ledger state at ``state_root`` up to date.
+
+    ``checkpoint`` (offsets and the per-key state) must be on storage shared by the cluster.
+    """
+    spark = events_stream.sparkSession
+    # Per-key state grows with the log; keep it in RocksDB on local disk (checkpointed to the
+    # shared folder) unless the session already chose a state store.
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    if "RocksDB" not in (spark.conf.get(provider, "") or ""):
+        spark.conf.set(
+            provider,
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+    state = LedgerState(spark, state_root)
+    rows = events_stream.select(*CHAIN_EVENTS.fieldNames()).withColumn(
+        "tx_key", hash_key("transaction_hash")
+    )
+    rows = rows.withColumn(
+        "checks", F.filter(F.array(*ingest.row_reasons(rows)), lambda x: x.isNotNull())
+    )
+    writer = key_changes(rows).writeStream.foreachBatch(state.apply).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
