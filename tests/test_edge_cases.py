@@ -157,3 +157,14 @@ def test_to_tokens_text(spark):
     assert got == {"a": "-76000000.000000000000000000", "b": "0.000000000000000000",
                    "c": "0.000000000000000005", "d": "1.000000000000000000",
                    "e": "4236.093987093344794217"}
+
+
+def test_overflow_is_an_error_without_ansi_mode_too(spark):
+    ev = frame(spark, [event(1, 100, 0, "Transfer", [Z, A, 10**38])])
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(PySparkException):
+            balances.current_token_balances(ev).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)

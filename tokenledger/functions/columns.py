@@ -37,8 +37,17 @@ def address(col: Column | str) -> Column:
 
 
 def amount(col: Column | str) -> Column:
-    """Exact integer amount from decimal text. Overflow raises under ANSI mode."""
-    return _c(col).cast(AMOUNT)
+    """Exact integer amount from decimal text.
+
+    Text that does not fit ``decimal(38,0)`` fails the job: ANSI mode raises in the cast, and
+    without ANSI mode the NULL it would give (which sums would skip) is turned into an error.
+    """
+    text = _c(col)
+    value = text.cast(AMOUNT)
+    return F.when(
+        text.isNotNull() & value.isNull(),
+        F.raise_error(F.concat(F.lit("amount does not fit 38 digits: "), text.cast("string"))),
+    ).otherwise(value)
 
 
 def negate(col: Column | str) -> Column:
@@ -46,10 +55,6 @@ def negate(col: Column | str) -> Column:
     return (F.lit(0).cast(AMOUNT) - _c(col)).cast(AMOUNT)
 
 
-def zero_amount() -> Column:
-    return F.lit(0).cast(AMOUNT)
-
-
 def args_struct(keys: tuple[str, ...]) -> T.StructType:
     """Schema reading the named JSON keys as text; numbers keep all their digits."""
     return T.StructType([T.StructField(k, T.StringType()) for k in keys])

@@ -13,10 +13,6 @@ from tokenledger.functions.columns import address, bytes_hex, hash_key
 from tokenledger.functions.words import address_text, bytes32_text, with_uint256_texts
 from tokenledger.schemas import AMOUNT_ARGS, CHUNK_SIZE, DECODED_LOGS, KIND_ARGS
 
-# Reasons a raw log does not decode, in the order they are checked.
-REJECT_REASONS = ("unknown_topic", "topic_count", "data_length")
-
-
 def _specs(event_specs: DataFrame) -> DataFrame:
     """Event definitions with each input's slot among the indexed or the data inputs."""
     slotted = F.expr(
