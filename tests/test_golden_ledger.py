@@ -62,3 +62,13 @@ def test_as_of_lookups(spark, events):
     )
     got = rows(delegation.voting_power_at(events, probes), "address", "block_number", "voting_power")
     assert got == sorted([(C, 99, 0), (C, 101, 500), (D, 104, 500)], key=repr)
+
+
+def test_delegate_churn(spark, events):
+    from tokenledger.operators import activity
+
+    clock = activity.block_clock(events, spark.createDataFrame([], "block_number bigint, block_timestamp bigint"))
+    churn = activity.delegate_churn(delegation.delegation_changes(events), clock)
+    got = rows(churn, "delegate_address", "gained", "lost", "net")
+    # Block 103 has no time, so E's delegation is not placed in any day.
+    assert got == sorted([(C, 2, 1, 1), (D, 1, 0, 1), (Z, 0, 2, -2)], key=repr)

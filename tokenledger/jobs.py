@@ -539,3 +539,8 @@ def stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
     from tokenledger.operators.ingest import backfill_timestamps
 
     return backfill_timestamps(store.segment_events(appended), store.block_times(state))
+
+
+def delegate_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delegations gained and lost per delegate and UTC day."""
+    return activity.delegate_churn(delegation_changes(spark, data_dir), _clock(spark, data_dir))

@@ -330,3 +330,29 @@ def holders_over_time(
             F.coalesce(F.sum("_ds").over(running), zero).cast(AMOUNT).alias("supply"),
         )
     )
+
+
+def delegate_churn(changes: DataFrame, clock: DataFrame) -> DataFrame:
+    """Per delegate and UTC day: delegations gained, delegations lost, and the net change.
+
+    A logged change from ``prior_delegate`` to ``delegate`` is a gain for the new delegate
+    and a loss for the prior one; a change that keeps the same delegate is neither. Each
+    change becomes two signed rows, grouped once with map-side combining, so a popular
+    delegate costs one partial row per task.
+    """
+    moved = changes.where(F.col("delegate") != F.col("prior_delegate")).join(
+        clock.select("block_number", "day"), "block_number"
+    )
+    sides = moved.select(
+        "day",
+        F.inline(
+            F.array(
+                F.struct(F.col("delegate").alias("delegate_address"), F.lit(1).alias("_g"), F.lit(0).alias("_l")),
+                F.struct(F.col("prior_delegate").alias("delegate_address"), F.lit(0).alias("_g"), F.lit(1).alias("_l")),
+            )
+        ),
+    )
+    return sides.groupBy("delegate_address", "day").agg(
+        F.sum("_g").cast("long").alias("gained"),
+        F.sum("_l").cast("long").alias("lost"),
+    ).withColumn("net", F.col("gained") - F.col("lost"))
