@@ -108,7 +108,7 @@ def backfill_block_times(store: EventStore, block_headers: DataFrame) -> DataFra
     requested = header_source.requested_blocks(store.raw_events(state))
     results = header_source.lookup_block_times(requested, block_headers)
     folder = store.manifest.new_folder("block_times")
-    results.orderBy("block_number").write.parquet(folder)
+    results.sortWithinPartitions("block_number").write.parquet(folder)
     written = store.spark.read.parquet(folder)
     found = store.manifest.new_folder("block_times")
     written.where(F.col("error").isNull()).select("block_number", "block_timestamp").write.parquet(found)

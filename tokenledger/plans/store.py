@@ -109,7 +109,7 @@ def prepare_append(
         )
     ).select(*CHAIN_EVENTS.fieldNames())
     folder = store.manifest.new_folder("log")
-    rows.orderBy("event_type", "block_number", "log_index").write.parquet(folder)
+    rows.sortWithinPartitions("event_type", "block_number", "log_index").write.parquet(folder)
     return folder, store.segment_events([folder])
 
 
@@ -118,7 +118,7 @@ def prepare_block_times(store: EventStore, state: dict, looked_up: DataFrame) ->
     missing = ingest.missing_timestamp_blocks(store.raw_events(state), store.block_times(state))
     found = ingest.block_times_unique(looked_up).join(missing, "block_number", "left_semi")
     folder = store.manifest.new_folder("block_times")
-    found.orderBy("block_number").write.parquet(folder)
+    found.sortWithinPartitions("block_number").write.parquet(folder)
     return folder
 
 
