@@ -8,12 +8,15 @@ Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet tabl
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from tokenledger.operators import activity, archive, balances, delegation, ingest, search
+from tokenledger.plans import index
+from tokenledger.plans import store as store_plans
+from tokenledger.plans.store import EventStore
 from tokenledger.sources import logs
+from tokenledger.sources.tables import fresh_dir, read_table, table_path
 from tokenledger.sources.tables import read_events as read_event_log
-from tokenledger.sources.tables import read_table, table_path
+from tokenledger.streaming.indexer import StoreIndexer, raw_log_stream, start_store_indexer
+from tokenledger.streaming.ledger import event_stream, start_ledger_stream
 
 # The indexed token contract (lower case), its first block, and the head block of a pass.
 TOKEN_CONTRACT = "0x952b9bd08ce686d38aed452c8b80786bd92f749d"
@@ -429,31 +432,22 @@ def delegate_power_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_over_log(spark: SparkSession, data_dir: str):
-    from tokenledger.plans.store import EventStore
-    from tokenledger.sources.tables import fresh_dir
-
     return EventStore.open(spark, fresh_dir(spark, "store"), table_path(data_dir, "chain_events"))
 
 
 def append_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the decoded batch to a store holding the stored log; the rows appended."""
-    from tokenledger.plans import store as store_plans
-
     store = _store_over_log(spark, data_dir)
     return store_plans.append_events(store, _incoming(spark, data_dir))
 
 
 def refresh_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and publish the six derived tables; their row counts."""
-    from tokenledger.plans import store as store_plans
-
     return store_plans.refresh_views(_store_over_log(spark, data_dir))
 
 
 def incremental_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catch-up pass of the decoded fetch into a store holding the stored log."""
-    from tokenledger.plans import index
-
     return index.incremental_index(
         _store_over_log(spark, data_dir),
         read_table(spark, data_dir, "decoded_logs"),
@@ -465,10 +459,6 @@ def incremental_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def initial_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """First build of a new store from the raw archive."""
-    from tokenledger.plans import index
-    from tokenledger.plans.store import EventStore
-    from tokenledger.sources.tables import fresh_dir
-
     store = EventStore.open(spark, fresh_dir(spark, "store"))
     raw, specs = _raw(spark, data_dir)
     return index.initial_index(
@@ -479,8 +469,6 @@ def initial_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fetch_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the blocks lacking a time in the header table; store successes, report all."""
-    from tokenledger.plans import index
-
     return index.backfill_block_times(
         _store_over_log(spark, data_dir), read_table(spark, data_dir, "block_times")
     )
@@ -490,9 +478,6 @@ def fetch_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledger_stream(spark: SparkSession, data_dir: str):
-    from tokenledger.sources.tables import fresh_dir
-    from tokenledger.streaming.ledger import event_stream, start_ledger_stream
-
     stream = event_stream(spark, data_dir, "chain_events.parquet")
     state, query = start_ledger_stream(
         stream, fresh_dir(spark, "ledger-state"), fresh_dir(spark, "ledger-checkpoint")
@@ -523,9 +508,6 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw archive streamed into a store holding the stored log; the rows it appended."""
-    from tokenledger.sources.tables import fresh_dir
-    from tokenledger.streaming.indexer import StoreIndexer, raw_log_stream, start_store_indexer
-
     store = _store_over_log(spark, data_dir)
     base = store.state()[1]["log"]
     raw, specs = _raw(spark, data_dir)
@@ -536,9 +518,8 @@ def stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
     query.awaitTermination()
     state = store.state()[1]
     appended = [p for p in state["log"] if p not in base]
-    from tokenledger.operators.ingest import backfill_timestamps
 
-    return backfill_timestamps(store.segment_events(appended), store.block_times(state))
+    return ingest.backfill_timestamps(store.segment_events(appended), store.block_times(state))
 
 
 def delegate_churn(spark: SparkSession, data_dir: str) -> DataFrame:
