@@ -42,7 +42,7 @@ def with_uint256_texts(
     """Adds, for each 64-hex-digit word column, its unsigned decimal text (no leading zeros).
 
     ``wanted`` may give, per word, a condition under which the word is an integer at all;
-    elsewhere the text is computed from zero chunks and not used. All-zero chunks, the common
+    elsewhere no chunk is converted and the text is NULL. All-zero chunks, the common
     case for the high half of an amount, skip the hex conversion.
     """
     powers = _power_limbs()
@@ -68,13 +68,14 @@ def with_uint256_texts(
     df = df.drop(*[f"_{o}_c{k}" for o in outs for k in range(_CHUNKS)])
 
     texts = {}
-    for o in outs:
+    for n, o in enumerate(outs):
         limbs = [F.col(f"_{o}_t{j}") % F.lit(_BASE) for j in range(_OUT_LIMBS)]
         parts = [limbs[-1].cast("string")] + [
             F.lpad(limbs[j].cast("string"), _BASE_DIGITS, "0") for j in range(_OUT_LIMBS - 2, -1, -1)
         ]
         stripped = F.ltrim(F.concat(*parts), F.lit("0"))
-        texts[o] = F.when(stripped == "", F.lit("0")).otherwise(stripped)
+        rendered = F.when(stripped == "", F.lit("0")).otherwise(stripped)
+        texts[o] = rendered if wanted is None else F.when(wanted[n], rendered)
     df = df.withColumns(texts)
     return df.drop(*[f"_{o}_t{j}" for o in outs for j in range(_OUT_LIMBS)])
 
