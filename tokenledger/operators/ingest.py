@@ -69,7 +69,9 @@ def new_events(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
     Keys already stored are found with a semi join of the stored keys against the (smaller)
     batch, so the stored log is scanned but never shuffled whole when the batch is small;
-    the batch is then anti-joined with those few matches.
+    the batch is then anti-joined with those few matches. The key holds the event kind, so
+    only stored rows of the kinds in the batch are read: that short list (the contract's
+    event kinds) is taken from the checkpointed batch and pushed into the Parquet scan.
     """
     batch = materialize(
         latest_per_key(
@@ -77,7 +79,14 @@ def new_events(incoming: DataFrame, stored: DataFrame) -> DataFrame:
         )
     )
     batch_keys = batch.select(*KEY)
-    stored_keys = _keyed(stored).select(*KEY)
+    kinds = [r[0] for r in batch.select("event_type").distinct().collect()]
+    if not kinds:
+        return batch.select(*incoming.columns)
+    known = [k for k in kinds if k is not None]
+    in_kinds = F.col("event_type").isin(known) if known else F.lit(False)
+    if len(known) < len(kinds):
+        in_kinds = in_kinds | F.col("event_type").isNull()
+    stored_keys = _keyed(stored.where(in_kinds)).select(*KEY)
     seen = stored_keys.join(batch_keys, list(KEY), "left_semi").distinct()
     return batch.join(seen, list(KEY), "left_anti").select(*incoming.columns)
 
