@@ -1,0 +1 @@
+"""The event store and the passes that build, extend and refresh it."""
