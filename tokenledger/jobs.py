@@ -525,3 +525,12 @@ def stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def delegate_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delegations gained and lost per delegate and UTC day."""
     return activity.delegate_churn(delegation_changes(spark, data_dir), _clock(spark, data_dir))
+
+
+# A wall-clock instant for the time-based snapshot: 2023-01-01 00:00:00 UTC.
+SNAPSHOT_TIME = 1_672_531_200
+
+
+def balance_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every address's balance at a UTC instant, through the block times."""
+    return activity.balance_at_time(_events(spark, data_dir), _clock(spark, data_dir), SNAPSHOT_TIME)

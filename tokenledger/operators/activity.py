@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenledger.functions.columns import utc_day
-from tokenledger.operators.balances import balance_changes, rank_top
+from tokenledger.operators.balances import balance_changes, balance_snapshot, rank_top
 from tokenledger.operators.relational import latest_per_key
 from tokenledger.schemas import AMOUNT, ZERO_ADDRESS
 from tokenledger.sources.tables import materialize
@@ -356,3 +356,20 @@ def delegate_churn(changes: DataFrame, clock: DataFrame) -> DataFrame:
         F.sum("_g").cast("long").alias("gained"),
         F.sum("_l").cast("long").alias("lost"),
     ).withColumn("net", F.col("gained") - F.col("lost"))
+
+
+def cutoff_block(clock: DataFrame, unix_seconds: int) -> int | None:
+    """The last block whose known time is at or before ``unix_seconds`` (one value)."""
+    row = clock.where(F.col("block_timestamp") <= F.lit(unix_seconds)).agg(
+        F.max("block_number")
+    ).first()
+    return row[0]
+
+
+def balance_at_time(events: DataFrame, clock: DataFrame, unix_seconds: int) -> DataFrame:
+    """Every address's balance at a wall-clock instant: as of the end of the last block with
+    a known time at or before it. Transfers in untimed blocks up to that block count too."""
+    block = cutoff_block(clock, unix_seconds)
+    if block is None:
+        return balance_snapshot(events, -1).withColumn("as_of_block", F.lit(None).cast("long"))
+    return balance_snapshot(events, block).withColumn("as_of_block", F.lit(block).cast("long"))
