@@ -72,3 +72,14 @@ def test_delegate_churn(spark, events):
     got = rows(churn, "delegate_address", "gained", "lost", "net")
     # Block 103 has no time, so E's delegation is not placed in any day.
     assert got == sorted([(C, 2, 1, 1), (D, 1, 0, 1), (Z, 0, 2, -2)], key=repr)
+
+
+def test_balance_at_time(spark, events):
+    from tokenledger.operators import activity
+
+    clock = activity.block_clock(events, spark.createDataFrame([], "block_number bigint, block_timestamp bigint"))
+    # Block 101 is the last one timed at or before 1015 s; block 103 has no time at all.
+    snap = activity.balance_at_time(events, clock, 1015)
+    assert rows(snap, "address", "balance", "last_block", "as_of_block") == sorted(
+        [(Z, -1000, 100, 101), (A, 500, 101, 101), (B, 500, 101, 101)], key=repr)
+    assert activity.balance_at_time(events, clock, 5).count() == 0

@@ -68,7 +68,8 @@ def current_delegations(events: DataFrame, current_balances: DataFrame) -> DataF
     latest = latest_per_key(
         delegation_changes(events),
         ["delegator"],
-        [F.col("block_number").desc(), F.col("log_index").desc()],
+        # The transaction hash only settles rows that no valid chain can tie.
+        [F.col("block_number").desc(), F.col("log_index").desc(), F.col("transaction_hash")],
     )
     balances = current_balances.select(
         F.col("address").alias("delegator"), F.col("current_balance")
