@@ -171,3 +171,20 @@ def test_a_failing_range_fails_the_pass_and_keeps_the_store(spark):
     with pytest.raises(Exception):
         index.update(store, broken, lambda b: 0, 0, 10)
     assert store.state()[0] == version
+
+
+def test_a_failed_refresh_keeps_the_published_tables(spark, base):
+    store = EventStore.open(spark, new_root(), base)
+    store_plans.refresh_views(store)
+    before = store.state()
+    # A made-up transfer whose amount overflows 38 digits makes the next refresh fail.
+    from ledger import A, Z
+
+    bad = frame(spark, [event(50, 300, 0, "Transfer", [Z, A, 10**40])])
+    store_plans.append_events(store, bad.select(*NORMALIZED))
+    appended = store.state()
+    with pytest.raises(PySparkException):
+        store_plans.refresh_views(store)
+    assert store.state() == appended
+    assert store.state()[1]["views"] == before[1]["views"]
+    assert store.view("token_balances").count() > 0
