@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.llm.repeat_filter import mark_repeats, repeat_filter
-from tokenledger.llm.texts import whole_text, words
+from tokenledger.llm.texts import whole_text, with_value, words
 from tokenledger.sources.tables import fresh_dir
 
 #: Shorter lines are compared exactly: one word is too large a part of them.
@@ -54,49 +54,57 @@ def _hashed(lines: DataFrame) -> DataFrame:
 
 
 def variants(lines: DataFrame) -> DataFrame:
-    """The deletion neighbourhood of each line: ``variant``, ``at`` and the line's ``place``.
+    """The deletion neighbourhood of each line: ``variant``, ``at``, ``cut`` and its ``place``.
 
     Two lines of one length share a variant with equal ``at``, the word that differs. A line and
     another with one word more share a variant with ``at`` 0; ``cut`` tells the longer one's word.
+    Hashes of words with their places, or of neighbouring words, are combined by exclusive or, so
+    leaving one word out takes the same time in a line of any length.
     """
-    count, line_words = F.size("words"), F.col("words")
-    word = lambda i: F.coalesce(F.get(line_words, i - 1), F.lit(""))
-    pair = lambda a, b: F.xxhash64(F.lit(3), a, b)
-    placed = F.transform(line_words, lambda w, i: F.xxhash64(w, i + 1))
-    pairs = F.transform(F.sequence(F.lit(1), count + 1), lambda i: pair(word(i - 1), word(i)))
     xor = lambda values: F.reduce(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-    hashed = lines.select(
-        F.struct(*PLACE).alias("place"),
-        "words",
-        placed.alias("placed"),
-        xor(placed).alias("all_placed"),
-        pairs.alias("pairs"),
-        xor(pairs).alias("all_pairs"),
-    )
+    pair = lambda a, b: F.xxhash64(F.lit(3), a, b)
     entry = lambda value, size, at, cut: F.struct(
         F.xxhash64(size, value).alias("variant"), at.alias("at"), cut.alias("cut")
     )
-    positions = F.sequence(F.lit(1), count)
-    replaced = F.transform(
-        positions,
-        lambda i: entry(
-            F.col("all_placed").bitwiseXOR(F.get("placed", i - 1)), count, i, F.lit(0)
-        ),
-    )
-    removed = F.transform(
-        positions,
-        lambda i: entry(
-            F.col("all_pairs")
-            .bitwiseXOR(F.get("pairs", i - 1))
-            .bitwiseXOR(F.get("pairs", i))
-            .bitwiseXOR(pair(word(i - 1), word(i + 1))),
-            count - 1,
-            F.lit(0),
-            i,
-        ),
+
+    def all_entries(line: Column) -> Column:
+        # The words with an empty one before and after, and the hashes, all computed once.
+        w, placed, pairs = line["w"], line["placed"], line["pairs"]
+        count = F.size(placed)
+        positions = F.sequence(F.lit(1), count)
+
+        def entries(total: Column) -> Column:
+            replaced = F.transform(
+                positions,
+                lambda i: entry(total["placed"].bitwiseXOR(F.get(placed, i - 1)), count, i, F.lit(0)),
+            )
+            without = lambda i: (
+                total["pairs"]
+                .bitwiseXOR(F.get(pairs, i - 1))
+                .bitwiseXOR(F.get(pairs, i))
+                .bitwiseXOR(pair(F.get(w, i - 1), F.get(w, i + 1)))
+            )
+            removed = F.transform(
+                positions, lambda i: entry(without(i), count - 1, F.lit(0), i)
+            )
+            whole = F.array(entry(total["pairs"], count, F.lit(0), F.lit(0)))
+            return F.concat(replaced, removed, whole)
+
+        return with_value(
+            F.struct(xor(placed).alias("placed"), xor(pairs).alias("pairs")), entries
+        )
+
+    def hashes(w: Column) -> Column:
+        inner = F.slice(w, 2, F.size(w) - 2)
+        neighbours = F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1), pair)
+        placed = F.transform(inner, lambda word, i: F.xxhash64(word, i))
+        line = F.struct(w.alias("w"), placed.alias("placed"), neighbours.alias("pairs"))
+        return with_value(line, all_entries)
+
+    edges = F.concat(F.array(F.lit("")), "words", F.array(F.lit("")))
+    return lines.select(
+        F.struct(*PLACE).alias("place"), F.inline(with_value(edges, hashes))
     )
-    whole = F.array(entry(F.col("all_pairs"), count, F.lit(0), F.lit(0)))
-    return hashed.select("place", F.inline(F.concat(replaced, removed, whole)))
 
 
 def _one_word_apart(lines: DataFrame) -> DataFrame:
@@ -202,15 +210,17 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         .groupBy(F.col("doc_id").alias("_doc"))
         .agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines"))
     )
+
+    def kept(parts: Column) -> Column:
+        """The lines between dropped ones, as one array for each stretch."""
+        lines, cuts = parts["lines"], parts["cuts"]
+        stretch = lambda i: F.slice(lines, F.get(cuts, i) + 2, F.get(cuts, i + 1) - F.get(cuts, i) - 1)
+        return F.transform(F.sequence(F.lit(0), F.size(cuts) - 2), stretch)
+
     lines = F.split("text", "\n")
-    bounds = F.concat(F.array(F.lit(-1)), "dropped_lines", F.array(F.size(lines)))
-    kept = F.transform(
-        F.sequence(F.lit(0), F.size("dropped_lines")),
-        lambda i: F.slice(
-            lines, F.get(bounds, i) + 2, F.get(bounds, i + 1) - F.get(bounds, i) - 1
-        ),
-    )
-    text = F.when(F.col("_doc").isNotNull(), F.array_join(F.flatten(kept), "\n"))
+    cuts = F.concat(F.array(F.lit(-1)), "dropped_lines", F.array(F.size(lines)))
+    parts = F.struct(lines.alias("lines"), cuts.alias("cuts"))
+    text = F.when(F.col("_doc").isNotNull(), F.array_join(F.flatten(with_value(parts, kept)), "\n"))
     columns = [c for c in docs.columns if c != "dropped_lines"]
     return (
         docs.select(*columns)

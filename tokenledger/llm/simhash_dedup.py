@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tokenledger.llm.components import components
 from tokenledger.llm.repeat_filter import mark_repeats, repeat_filter
-from tokenledger.llm.texts import ascii_lower, whole_text, words
+from tokenledger.llm.texts import ascii_lower, whole_text, with_value, words
 from tokenledger.sources.tables import fresh_dir
 
 CODE_LENGTH = 31
@@ -29,7 +29,6 @@ MOST_TOGETHER = 1024
 
 def shingles(text: Column, length: int) -> Column:
     """All runs of ``length`` words, joined by spaces; a shorter text is one run."""
-    w = words(ascii_lower(whole_text(text)))
 
     def runs(of: Column) -> Column:
         run = lambda i: F.concat_ws(" ", *[F.get(of, i + k) for k in range(length)])
@@ -39,7 +38,7 @@ def shingles(text: Column, length: int) -> Column:
         )
         return F.when(F.size(of) >= length, many).otherwise(one)
 
-    return runs(w)
+    return with_value(words(ascii_lower(whole_text(text))), runs)
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,3 +26,8 @@ def ascii_lower(text: Column) -> Column:
 def words(text: Column) -> Column:
     """The words between runs of ASCII white space; none for a blank text."""
     return F.filter(F.split(text, WORD_GAP), lambda w: w != "")
+
+
+def with_value(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once, even where ``body`` loops over it."""
+    return F.get(F.transform(F.array(value), body), 0)
