@@ -79,7 +79,8 @@ def frequency_table(ids: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
     shares = np.maximum(1, counts * (total - len(symbols)) // max(1, counts.sum()))
     spare = total - int(shares.sum())
     # What rounding left over goes to the most frequent id.
-    shares[np.argmax(shares)] += spare
+    if len(shares):
+        shares[np.argmax(shares)] += spare
     return bits, symbols.astype(ID_TYPE), shares.astype(ID_TYPE)
 
 
@@ -257,11 +258,11 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                         names=["part", "doc_id", "place", "ids"],
                     )
 
-    # One row for each partition that was written, so the single running total stays small.
+    # One row for each partition that was written, so this stays small enough to broadcast.
     parts = stored.groupBy(F.col("part").alias("of_part")).agg(F.sum("n_tokens").alias("n"))
     order = Window.orderBy(F.asc_nulls_first("of_part")).rowsBetween(Window.unboundedPreceding, -1)
     before = parts.select("of_part", F.coalesce(F.sum("n").over(order), F.lit(0)).alias("before"))
     read = stored.mapInArrow(documents, "part long, doc_id long, place long, ids binary")
-    return read.join(before, F.col("part").eqNullSafe(F.col("of_part"))).select(
+    return read.join(F.broadcast(before), F.col("part").eqNullSafe(F.col("of_part"))).select(
         "doc_id", (F.col("place") + F.col("before")).alias("start"), "ids"
     )

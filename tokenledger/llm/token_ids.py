@@ -18,6 +18,8 @@ import numpy as np
 ID_TYPE = np.dtype("<u4")
 #: Distinct words a worker remembers before it starts over; about 200 MB.
 MAX_WORDS = 1_000_000
+#: Texts are split into words in groups of about so many characters.
+CHARACTERS_AT_ONCE = 1_000_000
 WORDS_PER_CALL = 5_000
 
 
@@ -39,50 +41,62 @@ class TokenEncoder:
             and not settings.get("normalizer")
         )
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=True)
-        self._starts_word = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
-        self._starts_word[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        # Ids of tokens that begin with a space or a line break, as byte-level tokens spell them.
+        self._begins = {
+            gap: np.isin(
+                np.arange(max(vocabulary.values(), default=0) + 1),
+                [i for token, i in vocabulary.items() if token.startswith(spelled)],
+            )
+            for gap, spelled in ((" ", "Ġ"), ("\n", "Ċ"))
+        }
         self._words: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, dtype=ID_TYPE).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Remember the ids of words; a word that opens a line keeps its line break instead of
-        a leading space."""
-        plain = [w for w in words if w and w[0] != "\n"]
-        for at in range(0, len(plain), WORDS_PER_CALL):
-            some = plain[at : at + WORDS_PER_CALL]
-            ids = np.frombuffer(self._whole(" " + " ".join(some)), dtype=ID_TYPE)
-            starts = np.flatnonzero(self._starts_word[ids])
+    def _learn(self, words: list[str], gap: str) -> None:
+        """Remember the ids of words that follow ``gap``, a space or a line break."""
+        for at in range(0, len(words), WORDS_PER_CALL):
+            some = [gap + w for w in words[at : at + WORDS_PER_CALL]]
+            ids = np.frombuffer(self._whole("".join(some)), dtype=ID_TYPE)
+            starts = np.flatnonzero(self._begins[gap][ids])
+            keys = [w if gap == "\n" else w[1:] for w in some]
             if len(starts) != len(some):
-                self._words.update((w, self._whole(" " + w)) for w in some)
+                self._words.update((k, self._whole(w)) for k, w in zip(keys, some))
                 continue
             data, cuts = ids.tobytes(), (starts * ID_TYPE.itemsize).tolist()
             cuts.append(len(data))
-            self._words.update((w, data[a:b]) for w, a, b in zip(some, cuts, cuts[1:]))
-        for w in words:
-            if not w or w[0] == "\n":
-                self._words[w] = self._whole(w or " ")
+            self._words.update((k, data[a:b]) for k, a, b in zip(keys, cuts, cuts[1:]))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text, in order; a null text has none."""
         out: list[bytes] = []
+        group: list[str] = []
+        size = 0
+        for text in texts:
+            group.append(text or "")
+            size += len(group[-1])
+            if size >= CHARACTERS_AT_ONCE:
+                out += self._encode(group)
+                group, size = [], 0
+        return out + self._encode(group)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        out = [b""] * len(texts)
         split: list[tuple[int, list[str]]] = []
         for i, text in enumerate(texts):
-            out.append(b"")
-            if not text:
-                continue
             # Equal only if white space is single spaces and line breaks between words.
             if self._by_word and " ".join(text.split()) == text.replace("\n", " "):
+                # A word that opens a line keeps its line break; others lose their space.
                 split.append((i, text.replace("\n", " \n").split(" ")))
             else:
                 out[i] = self._whole(text)
         if len(self._words) > MAX_WORDS:
             self._words.clear()
         new = set().union(*(words[1:] for _, words in split)).difference(self._words)
-        if new:
-            self._learn(list(new))
+        self._learn([w for w in new if w[0] != "\n"], " ")
+        self._learn([w[1:] for w in new if w[0] == "\n"], "\n")
         known = self._words.__getitem__
         for i, words in split:
             out[i] = self._whole(words[0]) + b"".join(map(known, words[1:]))
