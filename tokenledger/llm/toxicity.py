@@ -181,15 +181,16 @@ def learn_terms(sample: DataFrame) -> dict[str, float]:
 
 
 def fit_logistic(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve of labels over values, held small."""
-    x = np.stack([values, np.ones(len(values))], axis=1)
-    w, penalty = np.zeros(2), np.diag([1e-2, 1e-2])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        slope = x.T @ (p - labels) + penalty @ w
-        w -= np.linalg.solve((x.T * (p * (1 - p))) @ x + penalty, slope)
-        w = np.clip(w, -20, 20)
-    return float(max(w[0], 1e-3)), float(w[1])
+    """Slope and offset of the logistic curve of labels over values.
+
+    A small penalty keeps them finite where the labels are perfectly separated.
+    """
+    scale = max(1.0, float(values.max()))
+    x, w = np.stack([values / scale, np.ones(len(values))], axis=1), np.zeros(2)
+    for _ in range(3000):
+        p = 1 / (1 + np.exp(-(x @ w)))
+        w -= 2 * (x.T @ (p - labels) / len(labels) + 1e-4 * w)
+    return float(max(w[0] / scale, 1e-3)), float(w[1])
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
