@@ -5,7 +5,7 @@ paragraphs' vectors, each lane modulo a power of two. So the order of paragraphs
 matter, and adding or removing one adds or subtracts its vector (``combine``).
 
 The vector has two parts. Six lanes of 40 bits hash the whole paragraph: they tell whether two
-documents have the same paragraphs. Another 252 lanes of 16 bits sum random bits of its clauses: the
+documents have the same paragraphs. Another 120 lanes of 16 bits sum random bits of its clauses: the
 difference of two such sums tells how much two documents have in common (``likeness``).
 Everything runs in built-in functions.
 """
@@ -24,7 +24,7 @@ STRONG_BITS = (1 << 40) - 1
 #: Each long of the second part holds three lanes of 16 bits, 20 bits apart, so that sums of up
 #: to 2**20 clauses cannot run from one lane into the next.
 LANE_AT = (0, 20, 40)
-SAMPLED_LONGS = 84
+SAMPLED_LONGS = 40
 ONE_PER_LANE = sum(1 << at for at in LANE_AT)
 LANE_BITS = sum(0xFFFF << at for at in LANE_AT)
 PARAGRAPHS_AT_ONCE = 1 << 12
