@@ -62,12 +62,25 @@ def args_struct(keys: tuple[str, ...]) -> T.StructType:
 
 def parse_args(col: Column | str, keys: tuple[str, ...]) -> Column:
     """JSON arguments as a struct of text fields; a missing key or bad JSON gives NULL."""
-    return F.from_json(_c(col), args_struct(keys))
+    return F.when(_ends_with_object(col), F.from_json(_c(col), args_struct(keys)))
 
 
 def is_json_object(col: Column | str) -> Column:
     """True when the text parses as a JSON object."""
-    return F.json_object_keys(_c(col)).isNotNull()
+    return F.coalesce(_ends_with_object(col), F.lit(False)) & F.json_object_keys(_c(col)).isNotNull()
+
+
+def _ends_with_object(col: Column | str) -> Column:
+    """False where text follows a JSON object, which the JSON functions ignore.
+
+    A flat object's first closing brace is its last character; only other texts are parsed again,
+    as the one element of an array and as a field's value.
+    """
+    text = _c(col)
+    element = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    value = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull()
+    flat = F.instr(text, "}") == F.length(F.rtrim(text))
+    return F.when(flat, F.lit(True)).otherwise(element & value)
 
 
 def utc_day(seconds: Column | str) -> Column:

@@ -13,10 +13,10 @@ from tokenledger.plans import index
 from tokenledger.plans import store as store_plans
 from tokenledger.plans.store import EventStore
 from tokenledger.sources import logs
-from tokenledger.sources.tables import fresh_dir, read_table, table_path
+from tokenledger.sources.tables import fresh_dir, read_table, stream_table, table_path
 from tokenledger.sources.tables import read_events as read_event_log
-from tokenledger.streaming.indexer import StoreIndexer, raw_log_stream, start_store_indexer
-from tokenledger.streaming.ledger import event_stream, start_ledger_stream
+from tokenledger.streaming.indexer import StoreIndexer, start_store_indexer
+from tokenledger.streaming.ledger import start_ledger_stream
 
 # The indexed token contract (lower case), its first block, and the head block of a pass.
 TOKEN_CONTRACT = "0x952b9bd08ce686d38aed452c8b80786bd92f749d"
@@ -478,7 +478,7 @@ def fetch_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ledger_stream(spark: SparkSession, data_dir: str):
-    stream = event_stream(spark, data_dir, "chain_events.parquet")
+    stream = stream_table(spark, data_dir, "chain_events")
     state, query = start_ledger_stream(
         stream, fresh_dir(spark, "ledger-state"), fresh_dir(spark, "ledger-checkpoint")
     )
@@ -513,7 +513,7 @@ def stream_index(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, specs = _raw(spark, data_dir)
     indexer = StoreIndexer(store, specs, read_table(spark, data_dir, "block_times"), TOKEN_CONTRACT)
     query = start_store_indexer(
-        raw_log_stream(spark, data_dir, "raw_logs.parquet"), indexer, fresh_dir(spark, "index-checkpoint")
+        stream_table(spark, data_dir, "raw_logs"), indexer, fresh_dir(spark, "index-checkpoint")
     )
     query.awaitTermination()
     state = store.state()[1]

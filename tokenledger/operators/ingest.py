@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import PySparkValueError
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -164,6 +165,16 @@ def violations(events: DataFrame) -> DataFrame:
     return k.withColumn("reasons", F.filter(reasons, lambda x: x.isNotNull())).drop("_tx_key")
 
 
+def require_valid(batch: DataFrame) -> None:
+    """Raise PySparkValueError if a row of an incoming batch breaks a per-row rule of the log."""
+    rows = batch.select(*[c for c in batch.columns if c != "id"], F.lit(0).cast("long").alias("id"))
+    reasons = F.array_compact(F.array(*row_reasons(rows)))
+    # An aggregate, not a filter: a filter would repeat the arguments' whole computation.
+    broken = rows.agg(F.max(F.array_join(reasons, ","))).first()[0]
+    if broken:
+        raise PySparkValueError(f"row breaks the event log's rules: {broken}")
+
+
 def guarded(rows: DataFrame) -> DataFrame:
     """``rows`` unchanged, except that a row breaking a per-row rule fails the job.
 

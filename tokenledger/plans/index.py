@@ -21,7 +21,7 @@ from tokenledger.sources.logs import fetch_logs, normalize_decoded, normalize_ev
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def _finish_pass(
@@ -101,11 +101,11 @@ def initial_index(
 def backfill_block_times(store: EventStore, block_headers: DataFrame) -> DataFrame:
     """Look up blocks whose stored rows lack a time, store the times found, report all.
 
-    Every block with a NULL stored time is asked once; failures are reported and retried
-    by the next run, as they are not stored.
+    A block is asked once while neither its rows nor an earlier lookup give its time; failures
+    are reported and retried by the next run, as they are not stored.
     """
     version, state = store.state()
-    requested = header_source.requested_blocks(store.raw_events(state))
+    requested = ingest.missing_timestamp_blocks(store.raw_events(state), store.block_times(state))
     results = header_source.lookup_block_times(requested, block_headers)
     folder = store.manifest.new_folder("block_times")
     results.sortWithinPartitions("block_number").write.parquet(folder)

@@ -97,9 +97,10 @@ def prepare_append(
     """Write the rows of a normalized batch that the store lacks to a new, unpublished segment.
 
     Returns the segment folder and the rows as written. Ids continue from the stored maximum;
-    ``block_timestamp`` is NULL and ``created_at`` is ``appended_at``. A row breaking a
-    per-row rule of the log fails the write.
+    ``block_timestamp`` is NULL and ``created_at`` is ``appended_at``. Any row of the batch that
+    breaks a per-row rule of the log fails the append, even if its key is stored already.
     """
+    ingest.require_valid(batch)
     stored = store.raw_events(state)
     fresh = ingest.new_events(batch.select(*NORMALIZED_COLUMNS), stored)
     with_ids = ingest.assign_event_ids(fresh, stored)
@@ -130,7 +131,7 @@ def prepare_views(
     Written tables are read back by the tables that depend on them, which cuts the lineage
     and keeps each derived step from recomputing its inputs.
     """
-    refreshed_at = refreshed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    refreshed_at = refreshed_at or dt.datetime.now(dt.timezone.utc)
     run = store.manifest.new_folder("views")
     spark = store.spark
     paths = {name: f"{run}/{name}" for name in VIEW_ORDER}
@@ -186,7 +187,7 @@ def append_events(
     Keys already stored, and repeats within the batch, are skipped; the stored row wins.
     Nothing is visible until the manifest commit, so a failed append changes nothing.
     """
-    appended_at = appended_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    appended_at = appended_at or dt.datetime.now(dt.timezone.utc)
     version, state = store.state()
     folder, rows = prepare_append(store, state, batch, appended_at)
     store.manifest.commit(version, {**state, "log": state["log"] + [folder]})

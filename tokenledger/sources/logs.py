@@ -38,7 +38,10 @@ def _classified(raw: DataFrame, event_specs: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("event_name").isNull(), F.lit("unknown_topic"))
         .when(F.size("topics") != F.col("_n_indexed") + 1, F.lit("topic_count"))
-        .when(F.length("_data") != F.col("_n_data") * 64, F.lit("data_length"))
+        .when(
+            (F.length("_data") != F.col("_n_data") * 64) | ~F.col("_data").rlike("^[0-9a-f]*$"),
+            F.lit("data_length"),
+        )
     )
     return joined.withColumn("_reason", reason)
 

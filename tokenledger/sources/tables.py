@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -32,7 +33,7 @@ def work_root(spark: SparkSession) -> str:
         configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not spark.sparkContext.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="tokenledger-")
     spark.sparkContext.setCheckpointDir(local)
@@ -52,6 +53,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int = 1000) -> DataFrame:
+    """Table ``name`` read as a stream, whether it is one file or a folder of part files."""
+    path = table_path(data_dir, name)
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    whole_folder = files.getFileStatus(hpath).isDirectory()
+    return (
+        spark.readStream.schema(TABLE_SCHEMAS[name])
+        .option("pathGlobFilter", "*.parquet" if whole_folder else f"{name}.parquet")
+        .option("maxFilesPerTrigger", max_files)
+        .parquet(path if whole_folder else data_dir)
+    )
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """What identifies the stream that a checkpoint folder belongs to."""
+    return spark.read.text(f"{checkpoint}/metadata").first()[0]
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The stored event log at ``path`` with its fixed schema; absent, it is empty."""
     if not path_exists(spark, path):

@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tokenledger.plans.store import EventStore, prepare_append, prepare_block_times, prepare_views
 from tokenledger.schemas import RAW_LOGS, STORED_KINDS
 from tokenledger.sources.logs import decode_logs, normalize_decoded
+from tokenledger.sources.tables import stream_id
 
 
 def raw_log_stream(
@@ -54,22 +55,26 @@ class StoreIndexer:
         self.name = name
         self.kinds = list(kinds)
         self.refresh = refresh
+        self.checkpoint = ""
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         version, state = self.store.state()
         streams = state.get("streams", {})
-        if batch_id <= streams.get(self.name, -1):
+        # Batch numbers restart with a new checkpoint, so they only compare within one stream.
+        stream = stream_id(self.store.spark, self.checkpoint) if self.checkpoint else ""
+        last = streams.get(self.name, {})
+        if last.get("stream") == stream and batch_id <= last["batch"]:
             return
         mine = batch.where(F.lower("address") == F.lit(self.contract))
         decoded = decode_logs(mine, self.event_specs).where(F.col("event_name").isin(self.kinds))
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        now = dt.datetime.now(dt.timezone.utc)
         folder, _ = prepare_append(self.store, state, normalize_decoded(decoded), now)
         state = {**state, "log": state["log"] + [folder]}
         times = prepare_block_times(self.store, state, self.block_headers)
         state = {**state, "block_times": state["block_times"] + [times]}
         if self.refresh:
             state = {**state, "views": prepare_views(self.store, self.store.events(state), now)}
-        state["streams"] = {**streams, self.name: batch_id}
+        state["streams"] = {**streams, self.name: {"stream": stream, "batch": batch_id}}
         self.store.manifest.commit(version, state)
 
 
@@ -77,6 +82,7 @@ def start_store_indexer(
     raw_stream: DataFrame, indexer: StoreIndexer, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Start the indexing stream; ``checkpoint`` must be on storage shared by the cluster."""
+    indexer.checkpoint = checkpoint
     writer = raw_stream.writeStream.foreachBatch(indexer).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

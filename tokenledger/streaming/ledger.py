@@ -34,6 +34,7 @@ from tokenledger.operators.relational import latest_per_key
 from tokenledger.operators.stored import complete_args
 from tokenledger.plans.manifest import Manifest
 from tokenledger.schemas import AMOUNT, CHAIN_EVENTS
+from tokenledger.sources.tables import stream_id
 
 KEY = ["event_type", "tx_key", "log_index"]
 
@@ -65,6 +66,7 @@ class LedgerState:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
+        self.checkpoint = ""
         self.manifest = Manifest(spark, root)
         if not self.manifest.exists():
             self.manifest.commit(
@@ -124,6 +126,12 @@ class LedgerState:
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch of key changes (see ``key_changes``) into the state tables."""
         version, state = self.manifest.current()
+        stream = stream_id(self.spark, self.checkpoint) if self.checkpoint else ""
+        if state["batch"] >= 0 and state.get("stream", stream) != stream:
+            raise RuntimeError(
+                "this ledger state was built under another checkpoint, which holds its keys; "
+                "go on with that checkpoint or start a new state folder"
+            )
         if batch_id <= state["batch"]:
             return
         batch_folder = self.manifest.new_folder("changes")
@@ -167,6 +175,7 @@ class LedgerState:
             version,
             {
                 "batch": batch_id,
+                "stream": stream,
                 "seen": state["seen"] + [seg],
                 "clean": state["clean"] + [clean_seg],
                 "tables": tables,
@@ -367,6 +376,7 @@ def start_ledger_stream(
     rows = rows.withColumn(
         "checks", F.filter(F.array(*ingest.row_reasons(rows)), lambda x: x.isNotNull())
     )
+    state.checkpoint = checkpoint
     writer = key_changes(rows).writeStream.foreachBatch(state.apply).option(
         "checkpointLocation", checkpoint
     )
