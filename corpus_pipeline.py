@@ -32,10 +32,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, the one with the smallest id, of each group of near copies."""
+    """One document, the one with the smallest id, of each group of near copies.
+
+    A row repeated under one id is a copy too. Documents without an id stay as they are.
+    """
+    columns = docs.columns
     groups = simhash_dedup.near_copies(docs, 3, 3)
     copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    docs = docs.join(copies, "doc_id", "left_anti")
+    # Only ids that occur again are looked at twice; texts of the others aren't shuffled for it.
+    again = docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1")
+    once = docs.join(again, "doc_id", "left_anti")
+    first = docs.join(again.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return once.unionByName(first).select(*columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

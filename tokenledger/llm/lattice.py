@@ -58,9 +58,7 @@ class Lattice:
         self._ids = np.array([by_hash[int(h)] for h in self._sorted], dtype=np.int64)
         self._other, self._end = len(pieces), len(pieces) + 1
         self.scores = np.concatenate([scores, np.full((len(scores), 1), NEVER)], axis=1)
-        self._powers = np.ones(LONGEST_PIECE + 1, dtype=np.uint64)
-        for i in range(LONGEST_PIECE):
-            self._powers[i + 1] = self._powers[i] * _BASE
+        self._powers = np.cumprod(np.append(np.uint64(1), np.full(LONGEST_PIECE, _BASE)))
 
     def _arcs(self, words: list[str]) -> np.ndarray:
         """Piece of each word that starts at each place with each length; the last id if none."""
