@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledger import A, B, C, D, E, GOLDEN, Z, frame, rows
+from ledger import A, B, C, D, E, GOLDEN, Z, event, frame, rows
 from tokenledger.operators import balances, delegation, ingest
 
 
@@ -83,3 +83,32 @@ def test_balance_at_time(spark, events):
     assert rows(snap, "address", "balance", "last_block", "as_of_block") == sorted(
         [(Z, -1000, 100, 101), (A, 500, 101, 101), (B, 500, 101, 101)], key=repr)
     assert activity.balance_at_time(events, clock, 5).count() == 0
+
+
+def test_delegation_reports(events):
+    current = balances.current_token_balances(events)
+    power = delegation.current_delegate_power(delegation.delegate_power(events))
+    delegations = delegation.current_delegations(events, current)
+    counts = delegation.delegation_counts(delegations)
+    assert rows(delegation.delegate_leaderboard(power, counts)) == [(C, 500, 2, 1, 1), (D, 500, 1, 1, 2)]
+    assert rows(delegation.power_reconciliation(power, delegations)) == [(C, 500, 500, 0), (D, 500, 500, 0)]
+    flows = delegation.delegation_flows(delegation.delegation_changes(events))
+    assert rows(flows) == [(Z, C, 3, 3), (C, D, 1, 1)]
+    assert rows(delegation.undelegated_holders(current, delegations)) == []
+    changes = balances.balance_changes(balances.transfers(events))
+    assert rows(delegation.delegated_supply_share(power, changes)) == [(1000, 1000, 1.0, 2)]
+
+
+def test_zero_address_is_reconciled_only_with_logged_power(spark):
+    moves = [
+        event(1, 100, 0, "Transfer", [Z, A, 10]),
+        event(2, 100, 1, "DelegateChanged", [A, C, Z]),
+    ]
+    logged = [event(3, 101, 0, "DelegateVotesChanged", [Z, 0, 7])]
+    for log, expected in ((moves, []), (moves + logged, [(Z, 7, 10, -3)])):
+        events = frame(spark, log)
+        current = balances.current_token_balances(events)
+        delegations = delegation.current_delegations(events, current)
+        power = delegation.current_delegate_power(delegation.delegate_power(events))
+        assert rows(delegation.power_reconciliation(power, delegations)) == expected
+        assert rows(delegation.undelegated_holders(current, delegations)) == [(A, 10, False)]

@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ledger import GOLDEN, event, frame, rows
+from ledger import A, B, GOLDEN, event, frame, rows
 from tokenledger.operators import ingest
 from tokenledger.plans import index
 from tokenledger.plans import store as store_plans
@@ -66,6 +66,14 @@ def test_refresh_publishes_six_tables_together(spark, base):
     assert set(first.values()).isdisjoint(second.values())
 
 
+def test_published_tables_answer_sql_by_name(spark, base):
+    store = EventStore.open(spark, new_root(), base)
+    store_plans.refresh_views(store)
+    assert store.register_views() == sorted(store_plans.VIEW_ORDER)
+    top = spark.sql("SELECT address, rank FROM top_1000_holders ORDER BY rank")
+    assert rows(top) == [(A, 1), (B, 2)]
+
+
 def test_incremental_pass_is_idempotent(spark, data_dir_root):
     folder = f"{data_dir_root}/sf0.001"
     store = EventStore.open(spark, new_root(), f"{folder}/chain_events.parquet")

@@ -361,24 +361,25 @@ def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.read_logs(raw, specs, TOKEN_CONTRACT, "Transfer", READ_FROM_BLOCK, HEAD_BLOCK)
 
 
-def _token_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def _token_logs(spark: SparkSession, data_dir: str, *event_names: str) -> DataFrame:
     raw, specs = _raw(spark, data_dir)
-    return archive.token_logs(raw, specs, TOKEN_CONTRACT)
+    return archive.token_logs(raw, specs, TOKEN_CONTRACT, *event_names)
 
 
 def latest_approvals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Last allowance per owner and spender."""
-    return archive.latest_approvals(_token_logs(spark, data_dir))
+    return archive.latest_approvals(_token_logs(spark, data_dir, "Approval"))
 
 
 def airdrop_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airdrop claims per claimant."""
-    return archive.airdrop_claims(_token_logs(spark, data_dir))
+    return archive.airdrop_claims(_token_logs(spark, data_dir, "Claim"))
 
 
 def contract_admin_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ownership transfers and merkle-root changes in chain order."""
-    return archive.contract_admin_history(_token_logs(spark, data_dir))
+    logs = _token_logs(spark, data_dir, "OwnershipTransferred", "MerkleRootChanged")
+    return archive.contract_admin_history(logs)
 
 
 # ---- searches and lookups -------------------------------------------------------------------

@@ -14,9 +14,20 @@ from tokenledger.operators.relational import latest_per_key
 from tokenledger.sources.logs import decode_logs
 
 
-def token_logs(raw: DataFrame, event_specs: DataFrame, contract: str) -> DataFrame:
-    """Decoded logs of one contract, each archive row once."""
+def token_logs(
+    raw: DataFrame, event_specs: DataFrame, contract: str, *event_names: str
+) -> DataFrame:
+    """Decoded logs of one contract, each archive row once; of the named events if any are given.
+
+    Other events are left out by topic before the shuffle that removes repeated rows.
+    """
     mine = raw.where(F.lower("address") == F.lit(contract.lower()))
+    if event_names:
+        event_specs = event_specs.where(F.col("event_name").isin(*event_names))
+        # The contract's list of events is short and fixed.
+        topics = event_specs.select(F.lower("topic0").alias("_topic0"))
+        first = F.lower(F.get("topics", F.lit(0)))
+        mine = mine.join(F.broadcast(topics), first == F.col("_topic0"), "left_semi")
     once = mine.dropDuplicates(["block_hash", "log_index"])
     return decode_logs(once, event_specs)
 

@@ -164,13 +164,14 @@ def delegate_leaderboard(current_power: DataFrame, counts: DataFrame) -> DataFra
 def power_reconciliation(current_power: DataFrame, delegations: DataFrame) -> DataFrame:
     """Logged voting power against the summed present balances of current delegators.
 
-    Both sides are tagged and grouped once by delegate, instead of a full outer join.
+    Both sides are tagged and grouped once by delegate, instead of a full outer join. Delegations
+    to the zero address count only if it has logged power.
     """
     zero = F.lit(0).cast(AMOUNT)
     logged = current_power.select(
         "delegate_address", F.col("voting_power").alias("_vp"), zero.alias("_bal")
     )
-    delegated = delegations.where(F.col("delegate") != F.lit(ZERO_ADDRESS)).select(
+    delegated = delegations.select(
         F.col("delegate").alias("delegate_address"),
         F.lit(None).cast(AMOUNT).alias("_vp"),
         F.col("delegator_balance").alias("_bal"),
@@ -178,8 +179,10 @@ def power_reconciliation(current_power: DataFrame, delegations: DataFrame) -> Da
     grouped = logged.unionByName(delegated).groupBy("delegate_address").agg(
         F.coalesce(F.max("_vp"), zero).cast(AMOUNT).alias("voting_power"),
         F.sum("_bal").cast(AMOUNT).alias("delegated_balance"),
+        F.count("_vp").alias("_logged"),
     )
-    return grouped.select(
+    shown = (F.col("delegate_address") != F.lit(ZERO_ADDRESS)) | (F.col("_logged") > 0)
+    return grouped.where(shown).select(
         "delegate_address",
         "voting_power",
         "delegated_balance",

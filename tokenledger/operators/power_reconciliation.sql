@@ -67,8 +67,9 @@ WITH base AS (
     GROUP BY block_number
 )
 , delegated AS (SELECT delegate AS delegate_address, CAST(sum(delegator_balance) AS DECIMAL(38,0)) AS delegated_balance
-                FROM current_delegations WHERE delegate <> '0x0000000000000000000000000000000000000000' GROUP BY delegate),
-addrs AS (SELECT delegate_address FROM current_power UNION SELECT delegate_address FROM delegated)
+                FROM current_delegations GROUP BY delegate),
+addrs AS (SELECT delegate_address FROM current_power UNION SELECT delegate_address FROM delegated
+          WHERE delegate_address <> '0x0000000000000000000000000000000000000000')
 SELECT a.delegate_address, CAST(coalesce(p.voting_power, 0) AS DECIMAL(38,0)) AS voting_power,
        CAST(coalesce(d.delegated_balance, 0) AS DECIMAL(38,0)) AS delegated_balance,
        CAST(coalesce(p.voting_power, 0) - coalesce(d.delegated_balance, 0) AS DECIMAL(38,0)) AS difference

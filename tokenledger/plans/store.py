@@ -87,6 +87,16 @@ class EventStore:
             raise KeyError(f"{name} has not been published yet")
         return self.spark.read.parquet(path)
 
+    def register_views(self) -> list[str]:
+        """Make the published tables queryable by name in the session's SQL; returns the names.
+
+        They show the version published now; call this again after a refresh.
+        """
+        names = sorted(self.state()[1]["views"])
+        for name in names:
+            self.view(name).createOrReplaceTempView(name)
+        return names
+
     def segment_events(self, paths: list[str]) -> DataFrame:
         return self._read(paths, CHAIN_EVENTS)
 
