@@ -94,10 +94,14 @@ class Coder:
         self.starts = np.concatenate([[0], np.cumsum(self.frequencies)[:-1]]).astype(np.uint64)
         self.limits = self.frequencies << np.uint64(63 - bits)
         self._slots: np.ndarray | None = None
+        self._ranks: np.ndarray | None = None
 
     def encode(self, ids: np.ndarray) -> dict:
         """One block: its words and checkpoints, the first of them at its start."""
-        ranks = np.searchsorted(self.symbols, ids)
+        if self._ranks is None:
+            self._ranks = np.zeros(int(self.symbols.max(initial=0)) + 1, dtype=np.uint32)
+            self._ranks[self.symbols] = np.arange(len(self.symbols), dtype=np.uint32)
+        ranks = self._ranks[ids]
         steps = -(-len(ids) // LANES)
         state = np.full(LANES, LOWEST, dtype=np.uint64)
         words: list[np.ndarray] = []

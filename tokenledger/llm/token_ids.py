@@ -52,7 +52,8 @@ class TokenEncoder:
         self._words: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        # The fast call leaves out the character offsets of the tokens.
+        ids = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
         return np.array(ids, dtype=ID_TYPE).tobytes()
 
     def _learn(self, words: list[str], gap: str) -> None:
@@ -83,22 +84,36 @@ class TokenEncoder:
         return out + self._encode(group)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
+        if len(self._words) > MAX_WORDS:
+            self._words.clear()
+        known = self._words.get
         out = [b""] * len(texts)
-        split: list[tuple[int, list[str]]] = []
+        waiting: list[tuple[int, list[str]]] = []
+        new: set[str] = set()
         for i, text in enumerate(texts):
-            # Equal only if white space is single spaces and line breaks between words.
-            if self._by_word and " ".join(text.split()) == text.replace("\n", " "):
-                # A word that opens a line keeps its line break; others lose their space.
-                split.append((i, text.replace("\n", " \n").split(" ")))
+            # A word that opens a line keeps its line break; others lose their space.
+            words = text.replace("\n", " \n").split(" ")
+            first = words[0]
+            if not self._by_word or first.split() != [first]:
+                out[i] = self._whole(text)
+                continue
+            words[0] = ""
+            coded = list(map(known, words))
+            if coded.count(None) == 1:
+                coded[0] = self._whole(first)
+                out[i] = b"".join(coded)
+                continue
+            unknown = {w for w, ids in zip(words[1:], coded[1:]) if ids is None}
+            # Remembered words hold no white space, so only unknown ones are looked at.
+            if all(w.split() == [w.removeprefix("\n")] for w in unknown):
+                new |= unknown
+                waiting.append((i, words))
+                words[0] = first
             else:
                 out[i] = self._whole(text)
-        if len(self._words) > MAX_WORDS:
-            self._words.clear()
-        new = set().union(*(words[1:] for _, words in split)).difference(self._words)
         self._learn([w for w in new if w[0] != "\n"], " ")
         self._learn([w[1:] for w in new if w[0] == "\n"], "\n")
-        known = self._words.__getitem__
-        for i, words in split:
+        for i, words in waiting:
             out[i] = self._whole(words[0]) + b"".join(map(known, words[1:]))
         return out
 
