@@ -232,16 +232,18 @@ def rank_desc(
     w_prefix = (
         Window.partitionBy(value_col).orderBy("_kp").rowsBetween(Window.unboundedPreceding, -1)
     )
-    prefix_before = per_prefix.select(
+    # The join with the rows is on value and prefix, so a value that many rows share is spread.
+    before = per_prefix.join(value_before, value_col).select(
         value_col,
         "_kp",
-        F.coalesce(F.sum("_pn").over(w_prefix), F.lit(0).cast("long")).alias("_pb"),
+        (
+            F.col("_above") + F.coalesce(F.sum("_pn").over(w_prefix), F.lit(0).cast("long"))
+        ).alias("_before"),
     )
     w_keys = Window.partitionBy(value_col, "_kp").orderBy(key_col)
     ranked = (
         t.withColumn("_kpos", F.row_number().over(w_keys))
-        .join(prefix_before, [value_col, "_kp"])
-        .join(value_before, value_col)
-        .withColumn(out_col, (F.col("_above") + F.col("_pb") + F.col("_kpos")).cast("long"))
+        .join(before, [value_col, "_kp"])
+        .withColumn(out_col, (F.col("_before") + F.col("_kpos")).cast("long"))
     )
-    return ranked.drop("_vb", "_kp", "_kpos", "_pb", "_above")
+    return ranked.drop("_vb", "_kp", "_kpos", "_before")

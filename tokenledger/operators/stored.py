@@ -9,6 +9,7 @@ holding the kind's keys.
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,21 +28,26 @@ def first_copies(events: DataFrame) -> DataFrame:
     return latest_per_key(keyed, ["event_type", "tx_key", "log_index"], [F.col("id").asc()])
 
 
+def _parsed(rows: DataFrame, kind: str) -> DataFrame:
+    """Arguments as the struct ``a``, NULL unless they are a JSON object."""
+    return rows.withColumn("a", F.when(is_json_object("args"), parse_args("args", KIND_ARGS[kind])))
+
+
+def _complete(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.where(reduce(and_, [F.col("a")[k].isNotNull() for k in KIND_ARGS[kind]]))
+
+
 def complete_args(rows: DataFrame, kind: str) -> DataFrame:
     """Rows whose arguments are a JSON object holding the kind's keys, parsed into ``a``."""
-    keys = KIND_ARGS[kind]
-    parsed = rows.withColumn("a", parse_args("args", keys))
-    complete = reduce(
-        lambda x, y: x & y, [F.col("a")[k].isNotNull() for k in keys], is_json_object("args")
-    )
-    return parsed.where(complete)
+    return _complete(_parsed(rows, kind), kind)
 
 
 def stored_logs(events: DataFrame, kind: str) -> DataFrame:
     """Logs of one kind as derived tables count them, with arguments parsed into ``a``.
 
     The kind filter comes first so that it reaches the Parquet scan; the key holds the kind,
-    so deduplicating within it is the same as deduplicating the whole log.
+    so deduplicating within it is the same as deduplicating the whole log. Arguments are parsed
+    once, before the shuffle that deduplicates, which then carries the fields and not the text.
     """
-    firsts = first_copies(events.where(F.col("event_type") == F.lit(kind)))
-    return complete_args(firsts, kind)
+    parsed = _parsed(events.where(F.col("event_type") == F.lit(kind)), kind).drop("args")
+    return _complete(first_copies(parsed), kind)
