@@ -8,8 +8,9 @@ Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet tabl
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from tokenledger.operators import activity, archive, balances, delegation, ingest, search
-from tokenledger.plans import index
+from tokenledger.operators import activity, archive, balances, delegation, holding, ingest
+from tokenledger.operators import power_audit, search
+from tokenledger.plans import index, overview
 from tokenledger.plans import store as store_plans
 from tokenledger.plans.store import EventStore
 from tokenledger.sources import logs
@@ -535,3 +536,32 @@ SNAPSHOT_TIME = 1_672_531_200
 def balance_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every address's balance at a UTC instant, through the block times."""
     return activity.balance_at_time(_events(spark, data_dir), _clock(spark, data_dir), SNAPSHOT_TIME)
+
+
+def holding_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens still held, by the month in which their holder received them."""
+    return holding.holding_age(transfers(spark, data_dir), _clock(spark, data_dir))
+
+
+def holder_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the holders that arrived in a month, those that still hold in each later month."""
+    return holding.holder_retention(
+        transfers(spark, data_dir), balance_changes(spark, data_dir), _clock(spark, data_dir)
+    )
+
+
+def voting_power_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged voting power against the power rebuilt from balances and delegations, over time."""
+    events = _events(spark, data_dir)
+    return power_audit.voting_power_audit(
+        balances.balance_history(events),
+        delegation.delegation_changes(events),
+        delegation.delegate_power(events),
+    )
+
+
+def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account from the six derived tables, after a refresh."""
+    store = _store_over_log(spark, data_dir)
+    store_plans.refresh_views(store)
+    return overview.account_overview(store)
