@@ -196,3 +196,22 @@ def test_a_failed_refresh_keeps_the_published_tables(spark, base):
     assert store.state() == appended
     assert store.state()[1]["views"] == before[1]["views"]
     assert store.view("token_balances").count() > 0
+
+
+def test_clean_up_keeps_the_log_and_the_current_tables(spark, base):
+    store = EventStore.open(spark, new_root(), base)
+    store_plans.append_events(store, frame(spark, GOLDEN).select(*NORMALIZED))
+    store_plans.refresh_views(store)
+    old = store.state()[1]["views"]["token_balances"]
+    store_plans.refresh_views(store)
+    unfinished = store.manifest.new_folder("views")
+    frame(spark, GOLDEN).write.parquet(unfinished)
+    before = {name: rows(store.view(name)) for name in store_plans.VIEW_ORDER}
+
+    removed = store.clean_up()
+    assert sorted(removed) == sorted([os.path.dirname(old), unfinished])
+    assert not any(os.path.exists(folder) for folder in removed)
+    assert {name: rows(store.view(name)) for name in store_plans.VIEW_ORDER} == before
+    assert store.raw_events().count() == len(GOLDEN)
+    assert os.path.exists(base)
+    assert store.clean_up() == []

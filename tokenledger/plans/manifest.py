@@ -27,6 +27,7 @@ class Manifest:
         self._Path = jvm.org.apache.hadoop.fs.Path
         self._dir = self._Path(f"{self.root}/_manifest")
         self._fs = self._dir.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._made: list[str] = []
 
     def _versions(self) -> list[int]:
         if not self._fs.exists(self._dir):
@@ -85,4 +86,22 @@ class Manifest:
 
     def new_folder(self, kind: str) -> str:
         """A fresh, unpublished folder for one write."""
-        return f"{self.root}/{kind}/{uuid.uuid4().hex}"
+        folder = f"{self.root}/{kind}/{uuid.uuid4().hex}"
+        self._made.append(folder)
+        return folder
+
+    def remove_unnamed(self) -> list[str]:
+        """Delete the folders handed out by this object that the current version doesn't name.
+
+        Returns those that were deleted. Folders that came from anywhere else are never touched.
+        """
+        _, state = self.current()
+        named = [*state["log"], *state["block_times"], *state["views"].values()]
+        removed = []
+        for folder in self._made:
+            if any(path == folder or path.startswith(f"{folder}/") for path in named):
+                continue
+            if self._fs.delete(self._Path(folder), True):
+                removed.append(folder)
+        self._made = [folder for folder in self._made if folder not in removed]
+        return removed

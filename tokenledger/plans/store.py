@@ -97,6 +97,14 @@ class EventStore:
             self.view(name).createOrReplaceTempView(name)
         return names
 
+    def clean_up(self) -> list[str]:
+        """Delete superseded tables and unfinished writes that this object made; returns them.
+
+        The log and the current tables stay. Call it between passes, when no write is under way
+        and no query still reads an earlier version of the tables.
+        """
+        return self.manifest.remove_unnamed()
+
     def segment_events(self, paths: list[str]) -> DataFrame:
         return self._read(paths, CHAIN_EVENTS)
 
