@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from compare import rows_of
+from ledger import A, B, Z, event, frame, rows, tx
 from tokenledger.operators import balances, delegation, ingest
 from tokenledger.plans.store import EventStore
 from tokenledger.sources.logs import normalize_decoded
@@ -62,6 +63,25 @@ def test_ledger_stream_restarted_equals_batch(spark, data_dir_root):
     assert clean_ids == all_ids - bad_ids
 
 
+def test_an_earlier_copy_in_another_block_replaces_the_later_one(spark):
+    # Made-up logs: the copy with the lower id arrives second, under a new checkpoint.
+    first = [
+        event(5, 200, 0, "Transfer", [Z, A, 10], tx_hash=tx(1)),
+        event(6, 150, 0, "Transfer", [Z, B, 4], tx_hash=tx(2)),
+    ]
+    second = [*first, event(2, 100, 0, "Transfer", [Z, A, 10], tx_hash=tx(1))]
+    root = tempfile.mkdtemp(prefix="replaced-")
+    for name, log in (("first", first), ("second", second)):
+        folder = os.path.join(root, name)
+        frame(spark, log).write.parquet(folder)
+        state, q = start_ledger_stream(
+            event_stream(spark, folder), os.path.join(root, "state"), os.path.join(root, f"{name}-ckpt")
+        )
+        q.awaitTermination()
+    assert rows(state.current_balances()) == sorted([(Z, 150, -14), (A, 100, 10), (B, 150, 4)], key=repr)
+    assert rows(state.quarantine(), "id") == [(5,)]
+
+
 def test_store_indexer_restarted_appends_each_key_once(spark, data_dir_root):
     folder = f"{data_dir_root}/sf0.01"
     raw = read_table(spark, folder, "raw_logs")

@@ -4,28 +4,28 @@ The stream reads event-log files in any order and has no watermark: a late row f
 block is never dropped, because dropping one transfer would make every later balance of both
 parties wrong. Each micro-batch runs through ``foreachBatch``:
 
-1. A stateful step keyed by the natural key keeps each key's winning copy (the lowest id
-   seen so far) in Spark's state store and emits what each arriving row changes: a new
-   winner is *added*; a lower-id copy arriving later *retracts* the earlier winner; other
-   copies are *duplicates*. Received rows are also appended to a *seen* table.
+1. The batch meets the winning copies (the lowest id received so far) of its own keys, and each
+   row is told what it changes: a new winner is *added*; a lower-id copy arriving later
+   *retracts* the earlier winner; other copies are *duplicates*. Received rows are also appended
+   to a *seen* table, in which the next batch finds its keys.
 2. Balances are updated from the changes of added winners minus those of retracted ones.
 3. Latest voting power per delegate and latest delegation per delegator are merged from
-   added winners; entities touched by a retraction are recomputed from the seen winners.
+   added winners. Where a retracted row and its replacement differ in block or arguments, the
+   addresses they name are recomputed from the seen winners.
 4. Quarantine: rows failing a per-row check, and every duplicate (with ``duplicate_key``),
    so a copy that turns out to repeat a lower id moves there even if it arrived first.
 
 State tables live in a store folder with a manifest; each batch publishes one new version
-recording its batch id, so a batch replayed after a restart is skipped and readers always see
-a consistent set of tables.
+recording its stream and batch id, so a batch replayed after a restart is skipped and readers
+always see a consistent set of tables. A stream under a new checkpoint goes on from the tables.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tokenledger.functions.columns import address, amount, hash_key
 from tokenledger.operators import ingest
@@ -47,7 +47,7 @@ SEEN_SCHEMA = T.StructType(
     ]
 )
 
-# A key change emitted by the per-key state: a received row and what it does to its key.
+# A key change: a received row and what it does to its key.
 CHANGE_SCHEMA = T.StructType(list(SEEN_SCHEMA.fields) + [T.StructField("change", T.StringType())])
 
 TABLES = {
@@ -123,19 +123,14 @@ class LedgerState:
 
     # -- one micro-batch ----------------------------------------------------------------------
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch of key changes (see ``key_changes``) into the state tables."""
+    def apply(self, received: DataFrame, batch_id: int) -> None:
+        """Merge one micro-batch of received rows into the state tables."""
         version, state = self.manifest.current()
         stream = stream_id(self.spark, self.checkpoint) if self.checkpoint else ""
-        if state["batch"] >= 0 and state.get("stream", stream) != stream:
-            raise RuntimeError(
-                "this ledger state was built under another checkpoint, which holds its keys; "
-                "go on with that checkpoint or start a new state folder"
-            )
-        if batch_id <= state["batch"]:
+        if stream == state.get("stream") and batch_id <= state["batch"]:
             return
         batch_folder = self.manifest.new_folder("changes")
-        changes.write.parquet(batch_folder)
+        key_changes(received, self.seen(state)).write.parquet(batch_folder)
         changes = self.spark.read.schema(CHANGE_SCHEMA).parquet(batch_folder)
         seg = self.manifest.new_folder("seen")
         changes.where(F.col("change") != "retract").select(*SEEN_SCHEMA.fieldNames()).write.parquet(seg)
@@ -143,18 +138,21 @@ class LedgerState:
         added = changes.where(F.col("change") == "add")
         retracted = changes.where(F.col("change") == "retract")
         duplicates = changes.where(F.col("change") == "duplicate")
+        # A replayed log nearly always repeats what the first copy said; only where it doesn't is
+        # anything recomputed from the received history.
+        altered = retracted.join(added, [*KEY, "block_number", "args"], "left_anti")
+        has_altered = not altered.isEmpty()
 
         tables = dict(state["tables"])
-        tables["balances"] = self._write(self._balances(state, added, retracted), "balances")
         all_seen = self._read(state["seen"] + [seg], SEEN_SCHEMA)
-        # Retractions are rare (a lower-id copy arriving after a higher one); only then is
-        # any entity recomputed from the received history.
-        has_retractions = not retracted.isEmpty()
+        tables["balances"] = self._write(
+            self._balances(state, added, retracted, altered, all_seen, has_altered), "balances"
+        )
         tables["power"] = self._write(
-            self._power(state, added, retracted, all_seen, has_retractions), "power"
+            self._power(state, added, altered, all_seen, has_altered), "power"
         )
         tables["delegations"] = self._write(
-            self._delegations(state, added, retracted, all_seen, has_retractions), "delegations"
+            self._delegations(state, added, altered, all_seen, has_altered), "delegations"
         )
         bad = added.where(F.size("checks") > 0).select("id", F.col("checks").alias("reasons")).unionByName(
             duplicates.select(
@@ -187,7 +185,7 @@ class LedgerState:
         df.write.parquet(folder)
         return folder
 
-    def _balances(self, state: dict, added: DataFrame, retracted: DataFrame) -> DataFrame:
+    def _balances(self, state, added, retracted, altered, all_seen, has_altered) -> DataFrame:
         def changes(df: DataFrame, sign: int) -> DataFrame:
             t = complete_args(df.where(F.col("event_type") == "Transfer"), "Transfer").select(
                 F.concat(F.lit("0x"), F.col("tx_key")).alias("transaction_hash"),
@@ -213,7 +211,7 @@ class LedgerState:
             .unionByName(changes(added, 1))
             .unionByName(changes(retracted, -1))
         )
-        return (
+        totals = (
             merged.groupBy("address")
             .agg(
                 F.max("latest_block_number").alias("latest_block_number"),
@@ -222,12 +220,28 @@ class LedgerState:
             )
             .where(F.col("rows") > 0)
         )
+        if not has_altered:
+            return totals
+        # A withdrawn transfer may have been the last one of its parties.
+        winners = self._winners(all_seen.where(F.col("event_type") == "Transfer"))
+        last = (
+            changes(winners, 1)
+            .join(changes(altered, 1).select("address").distinct(), "address", "left_semi")
+            .groupBy("address")
+            .agg(F.max("latest_block_number").alias("last"))
+        )
+        return totals.join(last, "address", "left").select(
+            "address",
+            F.coalesce("last", "latest_block_number").alias("latest_block_number"),
+            "current_balance",
+            "rows",
+        )
 
     @staticmethod
     def _winners(all_seen: DataFrame) -> DataFrame:
         return latest_per_key(all_seen, KEY, [F.col("id").asc()])
 
-    def _power(self, state, added, retracted, all_seen, has_retractions) -> DataFrame:
+    def _power(self, state, added, altered, all_seen, has_altered) -> DataFrame:
         def rows_of(df: DataFrame) -> DataFrame:
             v = complete_args(
                 df.where(F.col("event_type") == "DelegateVotesChanged"), "DelegateVotesChanged"
@@ -242,9 +256,9 @@ class LedgerState:
             )
 
         candidates = self.table("power", state).unionByName(rows_of(added))
-        if has_retractions:
+        if has_altered:
             # Entities whose winner was replaced are recomputed from all seen winners.
-            affected = rows_of(retracted).select("delegate_address").distinct()
+            affected = rows_of(altered).select("delegate_address").distinct()
             kept = self.table("power", state).join(affected, "delegate_address", "left_anti")
             redo = rows_of(self._winners(all_seen.where(F.col("event_type") == "DelegateVotesChanged")))
             redo = redo.join(affected, "delegate_address", "left_semi")
@@ -255,7 +269,7 @@ class LedgerState:
             [F.col("block_number").desc(), F.col("log_index").desc(), F.col("id").asc()],
         )
 
-    def _delegations(self, state, added, retracted, all_seen, has_retractions) -> DataFrame:
+    def _delegations(self, state, added, altered, all_seen, has_altered) -> DataFrame:
         def rows_of(df: DataFrame) -> DataFrame:
             d = complete_args(df.where(F.col("event_type") == "DelegateChanged"), "DelegateChanged")
             return d.select(
@@ -269,8 +283,8 @@ class LedgerState:
             )
 
         candidates = self.table("delegations", state).unionByName(rows_of(added))
-        if has_retractions:
-            affected = rows_of(retracted).select("delegator").distinct()
+        if has_altered:
+            affected = rows_of(altered).select("delegator").distinct()
             kept = self.table("delegations", state).join(affected, "delegator", "left_anti")
             redo = rows_of(self._winners(all_seen.where(F.col("event_type") == "DelegateChanged")))
             redo = redo.join(affected, "delegator", "left_semi")
@@ -292,65 +306,32 @@ def event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
     )
 
 
-def key_changes(rows: DataFrame) -> DataFrame:
-    """Per natural key, the changes each arriving row makes, tracked in Spark's state store.
+def key_changes(received: DataFrame, seen: DataFrame) -> DataFrame:
+    """What each received row changes for its natural key, given the rows ``seen`` before.
 
-    The state of a key is its winning copy, the lowest id seen so far. A row that becomes the
-    winner is emitted as ``add``; if it displaces an earlier winner, that one is emitted as
-    ``retract`` and as ``duplicate``; every other copy is a ``duplicate``. Only the keys of
-    the micro-batch are touched, whatever the size of the history.
+    A key's winner is its copy with the lowest id. A row that becomes the winner is an ``add``; an
+    earlier winner that it displaces is a ``retract`` and a ``duplicate``; every other copy is a
+    ``duplicate``. The winner itself, received once more, changes nothing. Of the history, only
+    rows with the batch's keys take part.
     """
-    names = SEEN_SCHEMA.fieldNames()
-    int_fields = {f.name for f in SEEN_SCHEMA.fields if isinstance(f.dataType, (T.LongType, T.IntegerType))}
-
-    def plain(name, value):
-        import datetime
-
-        import pandas as pd
-
-        if isinstance(value, (list, tuple)):
-            return list(value)
-        if hasattr(value, "tolist") and not isinstance(value, (str, bytes)):
-            value = value.tolist()
-            if isinstance(value, list):
-                return value
-        if value is None or (not isinstance(value, (list, str)) and pd.isna(value)):
-            return None
-        if name in int_fields:
-            return int(value)
-        if isinstance(value, pd.Timestamp):
-            return value.to_pydatetime()
-        if isinstance(value, datetime.datetime):
-            return value
-        return value
-
-    def step(key, batches, group_state):
-        import pandas as pd
-
-        rows_ = pd.concat(list(batches), ignore_index=True).sort_values("id", kind="stable")
-        records = [
-            {c: plain(c, v) for c, v in zip(names, rec)}
-            for rec in rows_[names].itertuples(index=False, name=None)
-        ]
-        out = []
-        best, rest = records[0], records[1:]
-        if group_state.exists:
-            winner = {c: plain(c, v) for c, v in zip(names, group_state.get)}
-            if best["id"] is not None and (winner["id"] is None or best["id"] < winner["id"]):
-                out += [{**winner, "change": "retract"}, {**winner, "change": "duplicate"}]
-                out.append({**best, "change": "add"})
-                group_state.update(tuple(best[c] for c in names))
-            else:
-                rest = records
-        else:
-            out.append({**best, "change": "add"})
-            group_state.update(tuple(best[c] for c in names))
-        out += [{**r, "change": "duplicate"} for r in rest]
-        yield pd.DataFrame(out, columns=names + ["change"])
-
-    return rows.groupBy(*KEY).applyInPandasWithState(
-        step, CHANGE_SCHEMA, SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    known = seen.join(received.select(*KEY).distinct(), KEY, "left_semi")
+    winners = latest_per_key(known, KEY, [F.col("id").asc()])
+    copies = received.select(*SEEN_SCHEMA.fieldNames(), F.lit(False).alias("_old")).unionByName(
+        winners.withColumn("_old", F.lit(True))
     )
+    per_key = Window.partitionBy(*KEY)
+    ranked = copies.select(
+        "*",
+        F.row_number().over(per_key.orderBy(F.asc_nulls_last("id"), F.desc("_old"))).alias("_at"),
+        F.max(F.when(F.col("_old"), F.col("id"))).over(per_key).alias("_winner"),
+    )
+    change = (
+        F.when(F.col("_old") & (F.col("_at") > 1), F.array(F.lit("retract"), F.lit("duplicate")))
+        .when(F.col("id") == F.col("_winner"), F.array().cast("array<string>"))
+        .when(F.col("_at") == 1, F.array(F.lit("add")))
+        .otherwise(F.array(F.lit("duplicate")))
+    )
+    return ranked.withColumn("change", F.explode(change)).select(*CHANGE_SCHEMA.fieldNames())
 
 
 def start_ledger_stream(
@@ -358,18 +339,9 @@ def start_ledger_stream(
 ) -> tuple[LedgerState, StreamingQuery]:
     """Start the stream that keeps the ledger state at ``state_root`` up to date.
 
-    ``checkpoint`` (offsets and the per-key state) must be on storage shared by the cluster.
+    ``checkpoint`` (the stream's offsets) must be on storage shared by the cluster.
     """
-    spark = events_stream.sparkSession
-    # Per-key state grows with the log; keep it in RocksDB on local disk (checkpointed to the
-    # shared folder) unless the session already chose a state store.
-    provider = "spark.sql.streaming.stateStore.providerClass"
-    if "RocksDB" not in (spark.conf.get(provider, "") or ""):
-        spark.conf.set(
-            provider,
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
-    state = LedgerState(spark, state_root)
+    state = LedgerState(events_stream.sparkSession, state_root)
     rows = events_stream.select(*CHAIN_EVENTS.fieldNames()).withColumn(
         "tx_key", hash_key("transaction_hash")
     )
@@ -377,7 +349,7 @@ def start_ledger_stream(
         "checks", F.filter(F.array(*ingest.row_reasons(rows)), lambda x: x.isNotNull())
     )
     state.checkpoint = checkpoint
-    writer = key_changes(rows).writeStream.foreachBatch(state.apply).option(
+    writer = rows.writeStream.foreachBatch(state.apply).option(
         "checkpointLocation", checkpoint
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
