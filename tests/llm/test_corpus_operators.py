@@ -2,9 +2,11 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 
 from tokenledger.llm import exact_dedup, line_dedup, packing, simhash_dedup
 from tokenledger.llm.lattice import Lattice
+from tokenledger.llm.toxicity import ToxicityModel
 
 LINE = "one two three four five six seven eight nine ten"
 
@@ -80,3 +82,9 @@ def test_lattice_sums_all_segmentations():
     got = np.exp(lattice.marginals(["ab", "aab", "z"]))[:, 0]
     ab = 0.2 * 0.1 + 0.3
     assert np.allclose(got, [ab * 0.35, 0.2 * ab * 0.35, 0.05 * 0.35])
+
+
+def test_threats_count_before_and_after_their_target():
+    # Threats made up for the test.
+    texts = ["I will kill you", "kill yourself", "you I will kill", "I never kill you", "kill time. You"]
+    assert np.allclose(ToxicityModel({}).clause_sums(pd.Series(texts)), [3, 3, 3, 0.6, 0])

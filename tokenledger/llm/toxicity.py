@@ -72,10 +72,26 @@ def _after(opener: int, reach: int, factors: dict[int, float], before: dict[int,
     return Transducer(tuple(steps))
 
 
+def _aimed() -> Transducer:
+    """Counts threats only in a clause with a target, and insults more after one.
+
+    The states are: no target in the clause (``UNAIMED``), one still to come (``AIMED``), one seen.
+    """
+    weights = ({THREAT: 0.0}, {}, {INSULT: 1.5})
+    return Transducer(
+        tuple(
+            tuple((2 if symbol == TARGET else state, own.get(symbol, 1.0)) for symbol in range(6))
+            for state, own in enumerate(weights)
+        )
+    )
+
+
+#: Where a clause starts in the composed grammar, by whether a target stands anywhere in it.
+UNAIMED, AIMED = 0, 1
 GRAMMAR = (
     _after(NEGATION, 3, {INSULT: 0.5, THREAT: 0.2}, {})
     .compose(_after(REPORT, 1, {INSULT: 0.5, THREAT: 0.5}, {}))
-    .compose(_after(TARGET, 1, {INSULT: 1.5}, {THREAT: 0.0}))
+    .compose(_aimed())
 )
 
 
@@ -127,8 +143,9 @@ class ToxicityModel:
             if INSULT not in kinds and not (THREAT in kinds and TARGET in kinds):
                 continue
             for clause in CLAUSE.findall(text):
-                state = 0
-                for symbol, weight in map(find, clause.split()):
+                read = list(map(find, clause.split()))
+                state = AIMED if any(symbol == TARGET for symbol, _ in read) else UNAIMED
+                for symbol, weight in read:
                     state, factor = steps[state][symbol]
                     out[i] += weight * factor
         return out
