@@ -88,3 +88,9 @@ def test_threats_count_before_and_after_their_target():
     # Threats made up for the test.
     texts = ["I will kill you", "kill yourself", "you I will kill", "I never kill you", "kill time. You"]
     assert np.allclose(ToxicityModel({}).clause_sums(pd.Series(texts)), [3, 3, 3, 0.6, 0])
+
+
+def test_insults_count_after_a_mark_without_space():
+    # Insults made up for the test.
+    texts = [f"Shut up{mark}idiot" for mark in ".!?;"] + ["Shut up"]
+    assert ToxicityModel({"=idiot": 2.0}).clause_sums(pd.Series(texts)).tolist() == [2, 2, 2, 2, 0]

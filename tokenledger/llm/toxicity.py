@@ -35,7 +35,8 @@ NEGATIONS = "not never no neither nor without don't isn't aren't nicht kein kein
 REPORTS = "said says say wrote called quoted claimed sagte schrieb nannte dit écrit appelé dijo escribió llamó"
 THREATS = "kill murder hurt shoot stab strangle töten umbringen tuer frapper matar golpear"
 
-CLAUSE = re.compile(r"[^.!?;\n]+")
+CLAUSE_MARKS = ".!?;"
+CLAUSE = re.compile(rf"[^{CLAUSE_MARKS}\n]+")
 EDGES = "\"'`´’‘“”«»()[]{}<>,:|*#$%&_-…"
 
 
@@ -112,7 +113,7 @@ class _Symbols(dict):
         }
 
     def __missing__(self, spelling: str) -> tuple[int, float]:
-        word = spelling.strip(EDGES + ".!?;")
+        word = spelling.strip(EDGES)
         weight = self._terms.get("=" + word, 0.0)
         for n in STEMS:
             if len(word) > n:
@@ -139,7 +140,10 @@ class ToxicityModel:
         out = np.zeros(len(texts))
         for i, text in enumerate(texts):
             text = (text or "").lower()
-            kinds = {symbol for symbol, _ in set(map(find, text.split()))}
+            spaced = text
+            for mark in CLAUSE_MARKS:
+                spaced = spaced.replace(mark, " ")
+            kinds = {symbol for symbol, _ in set(map(find, spaced.split()))}
             if INSULT not in kinds and not (THREAT in kinds and TARGET in kinds):
                 continue
             for clause in CLAUSE.findall(text):
