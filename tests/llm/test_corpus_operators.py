@@ -38,6 +38,24 @@ def test_lines_one_word_apart_go(spark):
     assert [r["text"] for r in rows] == [texts[0], "own words", "", texts[3], None, ""]
 
 
+def test_long_lines_allow_a_change_for_each_eight_words(spark):
+    line = [f"w{i}" for i in range(40)]
+    moved = ["new", *line[:9], *line[10:20], "other", *line[21:30], "more", *line[30:39], "last"]
+    far = [w.upper() if i % 6 == 0 else w for i, w in enumerate(line)]
+    short = [w.upper() if i in (3, 9) else w for i, w in enumerate(line[:16])]
+    texts = [" ".join(x) for x in (line, moved, far, line[:16], short, line[:15], short[:15])]
+    rows = line_dedup.drop_repeated_lines(table(spark, texts)).orderBy("doc_id").collect()
+    assert [r["dropped_lines"] for r in rows] == [[], [0], [], [], [0], [0], [0]]
+
+
+def test_lines_around_a_common_passage_are_matched_by_their_own_words(spark):
+    passage = " ".join(f"passage{i}" for i in range(20))
+    own = [" ".join(f"own{i}x{j}" for j in range(20)) for i in range(30)]
+    texts = [f"{x} {passage}" for x in own] + [f"{own[7]} {passage}".replace("x3 ", " ").replace("x9 ", " ")]
+    rows = line_dedup.repeated_lines(table(spark, texts)).collect()
+    assert [(r["doc_id"], r["keep_doc_id"], r["exact"]) for r in rows] == [(31, 8, False)]
+
+
 def test_anchors_join_all_fingerprints_three_bits_apart(spark):
     rng = np.random.default_rng(0)
     bits = rng.integers(0, 2**63, 2000, dtype=np.uint64)

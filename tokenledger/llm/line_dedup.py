@@ -1,26 +1,34 @@
-"""Repeated lines across documents, exact or one word apart, found by deletion neighbourhoods.
+"""Repeated lines across documents, exact or with a few words changed.
 
-Two lines are one word apart if a word was replaced, added or removed. A line's neighbourhood is
-the line without each of its words in turn, as 64-bit hashes; lines that share a variant are
-compared word by word, and the one that comes first (by ``doc_id``, then line number) stays.
+A line repeats an earlier one (by ``doc_id``, then line number) if replacing, adding or removing
+one word for each ``LEAST_WORDS`` words of the shorter line makes them equal. Lines one word apart
+are found by deletion neighbourhoods: a line's neighbourhood is the line without each of its words
+in turn, as 64-bit hashes, and lines that share a variant are compared word by word.
 
 Long before that, most lines are ruled out: lines one word apart share their first or their last
 half, so only lines with a half that may occur again (see ``repeat_filter``) emit variants.
 Within a set of equal variants every line is compared with the first one only, never all pairs.
-Everything runs in built-in functions.
+
+Lines that may differ in more words are found by neighbouring words. A changed word touches two
+pairs of neighbours at most, so with ``n`` changes two lines have one of their first ``2 n + 1``
+pairs in common, in whatever order all pairs are put. Long pairs come first, as they are rare.
+Where many lines share a pair, such as a passage that is often quoted, these lines are matched
+again with their rarest pairs first. Everything runs in built-in functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokenledger.llm.repeat_filter import mark_repeats, repeat_filter
 from tokenledger.llm.texts import whole_text, with_value, words
 from tokenledger.sources.tables import fresh_dir
 
-#: Shorter lines are compared exactly: one word is too large a part of them.
+#: So many words allow one change. Shorter lines are compared exactly: one word is too large a part.
 LEAST_WORDS = 8
+#: Lines that share a pair of words with more lines than this are matched by their rarest pairs.
+CROWD = 16
 PLACE = ["doc_id", "line_no"]
 HALVES = ["first0", "last0", "first1", "last1"]
 
@@ -150,6 +158,118 @@ def _one_word_apart(lines: DataFrame) -> DataFrame:
     return both.where(same).groupBy("place").agg(F.min("keep").alias("keep"))
 
 
+def _word_pairs(words: Column) -> Column:
+    """The different pairs of neighbouring words, as numbers that are larger for longer pairs."""
+
+    def number(a: Column, b: Column) -> Column:
+        length = F.least(F.octet_length(a) + F.octet_length(b), F.lit(1023)).cast("long")
+        return F.shiftleft(length, 53).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 11))
+
+    rest = F.size(words) - 1
+    return F.array_distinct(F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), number))
+
+
+def _pairs_to_share(words: Column) -> Column:
+    """How many of its first pairs a line must be looked up by."""
+    return 2 * F.floor(F.size(words) / LEAST_WORDS).cast("int") + 1
+
+
+def _coded(words: Column, bits: int) -> Column:
+    """The words as one character each, taken from 20 bits of their hashes."""
+    character = lambda w: F.lit(0x10000) + F.shiftrightunsigned(F.xxhash64(w), bits).bitwiseAND(
+        F.lit(0xFFFFF)
+    )
+    digits = F.transform(words, lambda w: F.lpad(F.hex(character(w)), 8, "0"))
+    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
+
+
+def _few_changes(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``pairs`` (``place``, ``keep``) whose lines differ in no more words than allowed."""
+    # Two words that share a character in one code have different ones in the other.
+    a, b = _coded(F.col("words"), 0), _coded(F.col("words"), 32)
+    coded = texts.select("place", a.alias("a"), b.alias("b"))
+    both = pairs.join(coded, "place").join(coded.toDF("keep", "keep_a", "keep_b"), "keep")
+    most = F.floor(F.least(F.length("a"), F.length("keep_a")) / LEAST_WORDS).cast("int")
+    changes = lambda x, y: F.call_function("levenshtein", F.col(x), F.col(y), most)
+    same = (changes("a", "keep_a") >= 0) & (changes("b", "keep_b") >= 0)
+    return both.where(same).select("place", "keep")
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    path = fresh_dir(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def _sharing(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Each of ``members`` as ``place`` with each earlier one of ``others`` that has its ``key``,
+    unless their numbers of words differ by more than the changes allowed."""
+    earlier = others.select("key", F.col("place").alias("keep"), F.col("count").alias("keep_count"))
+    most = F.floor(F.least("count", "keep_count") / LEAST_WORDS)
+    return (
+        members.join(earlier.hint("merge"), "key")
+        .where((F.col("keep") < F.col("place")) & (F.abs(F.col("count") - F.col("keep_count")) <= most))
+        .select("place", "keep")
+        .distinct()
+    )
+
+
+def _rarest_pairs(texts: DataFrame) -> DataFrame:
+    """``place``, ``count`` and ``key`` for the pairs of words that each text must be looked up by
+    if the pairs that the fewest of ``texts`` have come first; without those of one text only."""
+    line = ["place", "count", "line", "share"]
+    pairs = texts.select(
+        "place",
+        F.size("words").alias("count"),
+        F.xxhash64("words").alias("line"),
+        _pairs_to_share(F.col("words")).alias("share"),
+        F.explode(_word_pairs(F.col("words"))).alias("key"),
+    )
+    sizes = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+    rank = F.row_number().over(Window.partitionBy(*line).orderBy("size", "key"))
+    ranked = pairs.join(sizes.hint("merge"), "key").withColumn("rank", rank)
+    return ranked.where("rank <= share AND size > 1").select("place", "count", "key")
+
+
+def _some_words_apart(lines: DataFrame, copies: DataFrame) -> DataFrame:
+    """``place`` and ``keep``: lines of ``lines`` (``place``, ``words``) that allow two changes or
+    more, with an earlier line that they repeat. The places in ``copies`` are left out."""
+    long = lines.where(F.size("words") >= 2 * LEAST_WORDS)
+    pairs = F.sort_array(_word_pairs(F.col("words")), asc=False)
+    first = F.slice(pairs, 1, _pairs_to_share(F.col("words")))
+    keys = long.select("place", F.size("words").alias("count"), first.alias("keys"))
+    keys = _stored(keys, "line-keys").select("place", "count", F.explode("keys").alias("key"))
+    keys = keys.withColumn("hash", F.xxhash64("key"))
+    members = mark_repeats(keys, "hash", repeat_filter(keys, "hash"), "again").where("again")
+    members = members.select("place", "count", "key").join(
+        copies.select("place").hint("merge"), "place", "left_anti"
+    )
+    members = _stored(members, "line-members")
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    crowds = sizes.where(F.col("size") > CROWD)
+    few = members.join(sizes.where(F.col("size") <= CROWD).hint("merge"), "key")
+    alike = _stored(_sharing(few, few), "line-pairs")
+    crowded = members.join(crowds.hint("merge"), "key").select("place").distinct()
+    crowded = _stored(crowded, "line-crowded")
+
+    # Only lines that may be alike are read again with their words.
+    found = alike.select("place").union(alike.select("keep")).union(crowded).distinct()
+    found = repeat_filter(found.select(F.xxhash64("place").alias("hash")), "hash", 1)
+    texts = mark_repeats(long.withColumn("hash", F.xxhash64("place")), "hash", found, "again")
+    texts = _stored(texts.where("again").select("place", "words"), "line-texts")
+    near = _few_changes(alike, texts)
+
+    rarest = _rarest_pairs(texts.join(crowded, "place", "left_semi").distinct())
+    rarest = _stored(rarest, "line-rarest")
+    # Most lines of a crowd are like its first one; only the others are compared with all.
+    firsts = rarest.groupBy("key").agg(F.min(F.struct("place", "count")).alias("first"))
+    like_first = _sharing(rarest, firsts.select("key", "first.*"))
+    like_first = _stored(_few_changes(like_first, texts), "line-crowds")
+    others = rarest.join(like_first.select("place").distinct(), "place", "left_anti")
+    rest = _few_changes(_sharing(others, rarest), texts)
+    return near.unionByName(like_first).unionByName(rest)
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one.
 
@@ -190,7 +310,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     path = fresh_dir(spark, "line-candidates")
     candidates.dropDuplicates(PLACE).write.parquet(path)
-    near = _one_word_apart(spark.read.parquet(path)).withColumn("exact", F.lit(False))
+    near = _one_word_apart(spark.read.parquet(path)).unionByName(
+        _some_words_apart(hashed.select(place.alias("place"), "words"), exact)
+    )
+    near = near.groupBy("place").agg(F.min("keep").alias("keep"), F.lit(False).alias("exact"))
     return exact.unionByName(near).select(
         "place.*",
         F.col("keep.doc_id").alias("keep_doc_id"),

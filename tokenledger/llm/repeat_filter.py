@@ -31,14 +31,14 @@ def _pattern(value: Column) -> Column:
     return bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2])
 
 
-def repeat_filter(hashes: DataFrame, column: str) -> DataFrame:
-    """The filter of the 64-bit hashes in ``column`` that may occur more than once."""
+def repeat_filter(hashes: DataFrame, column: str, times: int = 2) -> DataFrame:
+    """The filter of the 64-bit hashes in ``column`` that may occur ``times`` times or more."""
     value = F.col(column)
     return (
         hashes.where(value.isNotNull())
         .groupBy(_cell(value).alias("cell"), _pattern(value).alias("pattern"))
         .count()
-        .where("count > 1")
+        .where(F.col("count") >= times)
         .groupBy("cell")
         .agg(F.bit_or("pattern").alias("pattern"))
     )
