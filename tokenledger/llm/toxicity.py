@@ -1,9 +1,9 @@
 """Toxicity of documents by a weighted finite-state grammar over clauses.
 
 Insults are learned from labelled documents as words and word beginnings that clean documents
-don't use. They don't count by themselves: small transducers for negation, reported speech,
-targets and threats each follow a clause word by word, and their composition weighs every insult
-or threat by what stands around it. "He never called you an idiot" counts less than "you idiot".
+don't use. Small transducers for negation, reported speech and targets each follow a clause word
+by word, and their composition weighs every insult or threat by what stands around it. An insult
+counts without a target too, a threat only with one. "He never called you an idiot" counts less than "you idiot".
 A logistic curve, fitted on the same labelled documents, turns the sum over clauses into a score.
 """
 
