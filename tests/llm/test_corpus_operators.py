@@ -102,6 +102,15 @@ def test_lattice_sums_all_segmentations():
     assert np.allclose(got, [ab * 0.35, 0.2 * ab * 0.35, 0.05 * 0.35])
 
 
+def test_lattice_uses_long_pieces():
+    p = np.array([0.1, 0.5, 0.05, 0.35])
+    lattice = Lattice(["a", "international"], np.log(p)[None])
+    got = np.exp(lattice.marginals(["internationala"]))[0, 0]
+    assert np.isclose(got, (0.5 + 0.1**2 * 0.05**11) * 0.1 * 0.35)
+    used = lattice.expected(["internationala"], np.array([[2.0]]))[0]
+    assert np.allclose(used, [2, 2, 0, 2])
+
+
 def test_threats_count_before_and_after_their_target():
     # Threats made up for the test.
     texts = ["I will kill you", "kill yourself", "you I will kill", "I never kill you", "kill time. You"]

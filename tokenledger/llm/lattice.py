@@ -6,7 +6,6 @@ import string
 
 import numpy as np
 
-LONGEST_PIECE = 12
 #: A character outside the vocabulary shares one score with this many others.
 OTHER_CHARACTERS = 150_000
 NEVER = -1e30
@@ -23,7 +22,7 @@ def vocabulary_pieces(tokenizer_file: str) -> tuple[list[str], np.ndarray]:
     ranks: dict[str, int] = {}
     for rank in sorted(tokenizer.get_vocab(with_added_tokens=False).values()):
         piece = tokenizer.decode([rank]).strip().translate(lower)
-        if 0 < len(piece) <= LONGEST_PIECE and "�" not in piece and len(piece.split()) == 1:
+        if piece and "�" not in piece and len(piece.split()) == 1:
             ranks.setdefault(piece, rank)
     weights = 1.0 / (np.array(list(ranks.values()), dtype=float) + 50)
     return list(ranks), np.log(weights / weights.sum())
@@ -58,39 +57,45 @@ class Lattice:
         self._ids = np.array([by_hash[int(h)] for h in self._sorted], dtype=np.int64)
         self._other, self._end = len(pieces), len(pieces) + 1
         self.scores = np.concatenate([scores, np.full((len(scores), 1), NEVER)], axis=1)
-        self._powers = np.cumprod(np.append(np.uint64(1), np.full(LONGEST_PIECE, _BASE)))
+        #: The lengths that pieces have; a character outside the vocabulary has length 1.
+        self._lengths = np.array(sorted({1, *map(len, pieces)}))
+        self._powers = np.cumprod(np.append(np.uint64(1), np.full(self._lengths[-1], _BASE)))
+
+    def _up_to(self, size: int) -> np.ndarray:
+        return self._lengths[: np.searchsorted(self._lengths, size, side="right")]
 
     def _arcs(self, words: list[str]) -> np.ndarray:
-        """Piece of each word that starts at each place with each length; the last id if none."""
+        """Piece of each word that starts at each place with each of the lengths; the last id if none."""
         hashes = _hashes(_codes(words))
         size = hashes.shape[1] - 1
-        arcs = np.full((len(words), size, LONGEST_PIECE), self._end + 1, dtype=np.int64)
-        for n in range(1, min(size, LONGEST_PIECE) + 1):
+        lengths = self._up_to(size)
+        arcs = np.full((len(words), size, len(lengths)), self._end + 1, dtype=np.int64)
+        for i, n in enumerate(lengths):
             found = hashes[:, n:] - hashes[:, :-n] * self._powers[n]
             at = np.minimum(np.searchsorted(self._sorted, found), len(self._sorted) - 1)
             known = self._sorted[at] == found
             missing = self._other if n == 1 else self._end + 1
-            arcs[:, : size - n + 1, n - 1] = np.where(known, self._ids[at], missing)
+            arcs[:, : size - n + 1, i] = np.where(known, self._ids[at], missing)
         return arcs
 
     def _forward(self, weights: np.ndarray) -> np.ndarray:
         """Log-sum of all paths from the start to each place, by class and word."""
-        classes, count, size, longest = weights.shape
+        classes, count, size, _ = weights.shape
         out = np.full((classes, count, size + 1), NEVER)
         out[:, :, 0] = 0
         for j in range(1, size + 1):
-            n = np.arange(1, min(j, longest) + 1)
-            out[:, :, j] = _log_sum(out[:, :, j - n] + weights[:, :, j - n, n - 1])
+            n = self._up_to(j)
+            out[:, :, j] = _log_sum(out[:, :, j - n] + weights[:, :, j - n, np.arange(len(n))])
         return out
 
     def _backward(self, weights: np.ndarray) -> np.ndarray:
         """Log-sum of all paths from each place to the end."""
-        classes, count, size, longest = weights.shape
+        classes, count, size, _ = weights.shape
         out = np.full((classes, count, size + 1), NEVER)
         out[:, :, size] = 0
         for i in range(size - 1, -1, -1):
-            n = np.arange(1, min(size - i, longest) + 1)
-            out[:, :, i] = _log_sum(out[:, :, i + n] + weights[:, :, i, n - 1])
+            n = self._up_to(size - i)
+            out[:, :, i] = _log_sum(out[:, :, i + n] + weights[:, :, i, : len(n)])
         return out
 
     def marginals(self, words: list[str]) -> np.ndarray:
@@ -110,10 +115,10 @@ class Lattice:
             before, after = self._forward(weights), self._backward(weights)
             times = counts[at].T
             size = arcs.shape[1]
-            for n in range(1, min(size, LONGEST_PIECE) + 1):
-                used = before[:, :, : size - n + 1] + weights[:, :, : size - n + 1, n - 1]
+            for i, n in enumerate(self._up_to(size)):
+                used = before[:, :, : size - n + 1] + weights[:, :, : size - n + 1, i]
                 used = np.exp(used + after[:, :, n:] - before[:, :, -1:]) * times[:, :, None]
-                ids = arcs[:, : size - n + 1, n - 1].ravel()
+                ids = arcs[:, : size - n + 1, i].ravel()
                 for k in range(len(out)):
                     out[k] += np.bincount(ids, used[k].ravel(), minlength=out.shape[1])
             out[:, self._end] += times.sum(axis=1)
