@@ -13,7 +13,7 @@ from tokenledger.llm.token_ids import ID_TYPE, encoder
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PLAIN = Tokenizer.from_file(FILE)
-PLAIN.encode_special_tokens = True
+
 
 
 def plain(text: str) -> list[int]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenledger.llm import exact_dedup, lattice_scoring, line_dedup, packing, quality
+from tokenledger.llm import exact_dedup, lattice_scoring, line_dedup, packing, pattern_packing, quality
 from tokenledger.llm import range_coding, simhash_dedup, source_mixing, toxicity
 from tokenledger.llm.labelled import labelled_sample
 from tokenledger.sources.tables import fresh_dir, table_path
@@ -19,6 +19,7 @@ from tokenledger.sources.tables import fresh_dir, table_path
 TOKENIZER = "byte_bpe_50k.json"
 TOKEN_FILE_END = 2
 PACKED_END, SEQUENCE_TOKENS = 0, 2048
+WORD_TOKENIZER, PATTERN_END, PATTERN_TOKENS = "word_bpe_49k.json", 2, 4096
 #: Wanted shares of words by language.
 LANGUAGE_SHARES = {"en": 0.55, "de": 0.15, "fr": 0.17, "es": 0.13}
 
@@ -27,8 +28,8 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def tokenizer_file() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def fold(parts: int) -> Column:
@@ -80,6 +81,14 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_file(), PACKED_END, SEQUENCE_TOKENS)
 
 
+def filled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 4096 tokens without padding."""
+    docs = table(spark, data_dir, "documents")
+    return pattern_packing.pack_documents(
+        docs, tokenizer_file(WORD_TOKENIZER), PATTERN_END, PATTERN_TOKENS
+    )
+
+
 def mix_languages(docs: DataFrame) -> DataFrame:
     """How often to use each document for the wanted shares of languages."""
     known = labelled_sample(

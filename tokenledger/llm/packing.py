@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         tokens = encoder(tokenizer_file)
         for batch in batches:
             rows = []
-            coded = tokens.encode(batch.column(1).to_pylist())
+            coded = tokens.encode(batch.column(1))
             for doc_id, ids in zip(batch.column(0).to_pylist(), coded):
                 ids += end
                 total = len(ids) // ID_TYPE.itemsize

@@ -220,7 +220,7 @@ def write_token_file(
             ids = batch.column(0).to_pylist()
             if part is None and ids:
                 part = ids[0]
-            for doc_id, coded in zip(ids, tokens.encode(batch.column(1).to_pylist())):
+            for doc_id, coded in zip(ids, tokens.encode(batch.column(1))):
                 doc_ids.append(doc_id)
                 data.append(coded + end)
                 size += len(data[-1]) // ID_TYPE.itemsize
