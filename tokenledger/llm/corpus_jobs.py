@@ -11,9 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokenledger.llm import exact_dedup, lattice_scoring, line_dedup, packing, pattern_packing, quality
+from tokenledger.llm import exact_dedup, importance_sampling, lattice_scoring, line_dedup, packing, pattern_packing, quality
 from tokenledger.llm import range_coding, simhash_dedup, source_mixing, toxicity
 from tokenledger.llm.labelled import labelled_sample
+from tokenledger.llm.vector_codes import compress_vectors
 from tokenledger.sources.tables import fresh_dir, table_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -89,6 +90,19 @@ def filled_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarter of the documents drawn for their likeness to the benchmark texts."""
+    drawn = importance_sampling.resample(
+        table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")
+    )
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of 16 hex digits for all embeddings."""
+    return compress_vectors(table(spark, data_dir, "embeddings"))
+
+
 def mix_languages(docs: DataFrame) -> DataFrame:
     """How often to use each document for the wanted shares of languages."""
     known = labelled_sample(
