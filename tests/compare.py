@@ -8,7 +8,15 @@ import os
 
 import duckdb
 
-TABLES = ("chain_events", "raw_logs", "decoded_logs", "block_times", "probes", "event_specs")
+TABLES = (
+    "chain_events",
+    "raw_logs",
+    "decoded_logs",
+    "block_times",
+    "probes",
+    "event_specs",
+    "documents",
+)
 
 
 def duck(data_dir: str, sql: str):
