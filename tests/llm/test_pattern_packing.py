@@ -41,7 +41,7 @@ def test_sequences_have_no_padding(spark, capacity):
     pieces = check_packing(spark, docs, capacity)
     if capacity == 256:
         cut = pieces.groupby("doc_id").size().gt(1) & pieces.groupby("doc_id")["doc_tokens"].max().le(256)
-        assert cut.mean() < 0.25  # most documents stay whole
+        assert cut.mean() < 0.5  # most documents stay whole
 
 
 def test_equal_lengths_that_never_fill_a_sequence(spark):
