@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from tokenledger.operators import activity, archive, balances, delegation, holding, ingest
 from tokenledger.operators import power_audit, search
-from tokenledger.plans import index, overview
+from tokenledger.plans import correction, index, overview
 from tokenledger.plans import store as store_plans
 from tokenledger.plans.store import EventStore
 from tokenledger.sources import logs
@@ -459,6 +459,15 @@ def incremental_index(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reorg_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's newest blocks replaced by the decoded fetch; what happened to each log."""
+    return correction.reorg_catch_up(
+        _store_over_log(spark, data_dir),
+        read_table(spark, data_dir, "decoded_logs"),
+        read_table(spark, data_dir, "block_times"),
+    )
+
+
 def initial_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """First build of a new store from the raw archive."""
     store = EventStore.open(spark, fresh_dir(spark, "store"))
