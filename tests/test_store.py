@@ -4,6 +4,7 @@ Rows built here are made up for the tests.
 """
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from ledger import A, B, GOLDEN, event, frame, rows
 from tokenledger.operators import ingest
-from tokenledger.plans import index
+from tokenledger.plans import coverage, index
 from tokenledger.plans import store as store_plans
 from tokenledger.plans.store import EventStore
+from tokenledger.sources.logs import decode_rejects
 from tokenledger.sources.tables import read_table
 
 NORMALIZED = ["event_type", "args", "log_index", "transaction_index", "transaction_hash",
@@ -215,3 +217,52 @@ def test_clean_up_keeps_the_log_and_the_current_tables(spark, base):
     assert store.raw_events().count() == len(GOLDEN)
     assert os.path.exists(base)
     assert store.clean_up() == []
+
+
+def test_a_failed_middle_range_is_fetched_by_the_next_pass(spark):
+    logs_ = node_logs()
+    times = {b: b * 12 for b in (100, 150_000, 250_001)}
+    fetch, fetch_time = fake_node(logs_, times, failing_blocks={100})
+
+    def broken(kind, start, end):
+        if kind == "Transfer" and start == 100_000:
+            raise ConnectionError("node went away")
+        return fetch(kind, start, end)
+
+    store = EventStore.open(spark, new_root())
+    first = index.update(store, broken, fetch_time, 0, 300_000, skip_failed=True)
+    assert first.count() == 3
+    assert store.state()[1]["fetched"]["Transfer"] == [[0, 99_999], [200_000, 300_000]]
+    assert store.state()[1]["lookups"] == {"succeeded": 1, "failed": 1}
+    fetch, fetch_time = fake_node(logs_, times)
+    assert index.update(store, fetch, fetch_time, 0, 300_005).count() == 1
+    assert set(map(str, store.state()[1]["fetched"].values())) == {"[[0, 300005]]"}
+    assert store.state()[1]["lookups"] == {"succeeded": 2, "failed": 0}
+    from ledger import A, B
+    balances = dict(rows(store.view("current_token_balances").select("address", "current_balance")))
+    assert balances[A] == 700 and balances[B] == 300
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_block_intervals_equal_sets_of_blocks(seed):
+    rng = random.Random(seed)
+    spans = lambda: [[a, a + rng.randrange(6)] for a in rng.choices(range(40), k=rng.randrange(8))]
+    blocks = lambda s: {b for first, last in s for b in range(first, last + 1)}
+    a, b = spans(), spans()
+    assert blocks(coverage.merged(a)) == blocks(a)
+    assert blocks(coverage.without(a, b)) == blocks(a) - blocks(b)
+    apart = coverage.merged(a)
+    assert all(x[1] + 1 < y[0] for x, y in zip(apart, apart[1:]))
+
+
+def test_logs_that_do_not_decode_are_stored_with_their_reason(spark, data_dir_root):
+    folder = f"{data_dir_root}/sf0.001"
+    store = EventStore.open(spark, new_root())
+    raw, specs = read_table(spark, folder, "raw_logs"), read_table(spark, folder, "event_specs")
+    headers = read_table(spark, folder, "block_times")
+    contract = "0x952b9bd08ce686d38aed452c8b80786bd92f749d"
+    index.initial_index(store, raw, specs, headers, contract, 13_533_418, 20_433_417)
+    expected = decode_rejects(raw.where(F.lower("address") == contract), specs)
+    assert rows(store.rejects()) == rows(expected) != []
+    store.clean_up()
+    assert store.rejects().count() == expected.count()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from tokenledger.operators import activity, archive, balances, delegation, holding, ingest
 from tokenledger.operators import power_audit, search
-from tokenledger.plans import correction, index, overview
+from tokenledger.plans import correction, index, overview, refresh
 from tokenledger.plans import store as store_plans
 from tokenledger.plans.store import EventStore
 from tokenledger.sources import logs
@@ -347,8 +347,13 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def decode_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw logs decoded against the seven event definitions."""
-    return logs.decode_logs(*_raw(spark, data_dir))
+    """Raw logs decoded against the seven event definitions.
+
+    Those that don't decode are written to the shared work folder, each with its reason.
+    """
+    raw, specs = _raw(spark, data_dir)
+    logs.decode_rejects(raw, specs).write.parquet(fresh_dir(spark, "decode-rejects"))
+    return logs.decode_logs(raw, specs)
 
 
 def decode_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -448,6 +453,15 @@ def refresh_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_plans.refresh_views(_store_over_log(spark, data_dir))
 
 
+def refresh_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the decoded batch changes in the six published tables."""
+    return refresh.refresh_changes(
+        _store_over_log(spark, data_dir),
+        _incoming(spark, data_dir),
+        read_table(spark, data_dir, "block_times"),
+    )
+
+
 def incremental_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One catch-up pass of the decoded fetch into a store holding the stored log."""
     return index.incremental_index(

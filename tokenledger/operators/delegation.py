@@ -59,18 +59,15 @@ def current_delegate_power(power: DataFrame) -> DataFrame:
     )
 
 
-def current_delegations(events: DataFrame, current_balances: DataFrame) -> DataFrame:
-    """Each delegator's latest delegation, with its present balance (0 if it has none).
+def latest_delegations(changes: DataFrame) -> DataFrame:
+    """Each delegator's latest change of delegate."""
+    # The transaction hash only settles rows that no valid chain can tie.
+    order = [F.col("block_number").desc(), F.col("log_index").desc(), F.col("transaction_hash")]
+    return latest_per_key(changes, ["delegator"], order)
 
-    The latest row is chosen before the join, so the join sees one row per delegator on each
-    side.
-    """
-    latest = latest_per_key(
-        delegation_changes(events),
-        ["delegator"],
-        # The transaction hash only settles rows that no valid chain can tie.
-        [F.col("block_number").desc(), F.col("log_index").desc(), F.col("transaction_hash")],
-    )
+
+def with_balances(latest: DataFrame, current_balances: DataFrame) -> DataFrame:
+    """Latest delegations with each delegator's present balance (0 if it has none)."""
     balances = current_balances.select(
         F.col("address").alias("delegator"), F.col("current_balance")
     )
@@ -83,6 +80,15 @@ def current_delegations(events: DataFrame, current_balances: DataFrame) -> DataF
     )
 
 
+def current_delegations(events: DataFrame, current_balances: DataFrame) -> DataFrame:
+    """Each delegator's latest delegation, with its present balance.
+
+    The latest row is chosen before the join, so the join sees one row per delegator on each
+    side.
+    """
+    return with_balances(latest_delegations(delegation_changes(events)), current_balances)
+
+
 def delegation_counts(delegations: DataFrame) -> DataFrame:
     """Per current delegate: delegators, and how many of them hold a positive balance."""
     return delegations.groupBy(F.col("delegate").alias("delegate_address")).agg(

@@ -183,8 +183,7 @@ def correct_log(
     state = {**state, "log": [*log, *new]}
     times = prepare_block_times(store, state, block_headers)
     state = {**state, "block_times": [*state["block_times"], times]}
-    views = prepare_views(store, store.events(state), now)
-    store.manifest.commit(version, {**state, "views": views})
+    store.manifest.commit(version, prepare_views(store, state, now))
     return found
 
 

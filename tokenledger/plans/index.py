@@ -14,10 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tokenledger.operators import archive, ingest
-from tokenledger.plans.store import EventStore, prepare_append, prepare_block_times, prepare_views
+from tokenledger.plans import coverage
+from tokenledger.plans.refresh import updated_views
+from tokenledger.plans.store import (
+    EventStore,
+    prepare_append,
+    prepare_block_times,
+    prepare_rejects,
+)
 from tokenledger.schemas import STORED_KINDS
 from tokenledger.sources import headers as header_source
 from tokenledger.sources.logs import fetch_logs, normalize_decoded, normalize_events
+from tokenledger.sources.tables import materialize
 
 
 def _now() -> dt.datetime:
@@ -33,8 +41,7 @@ def _finish_pass(
     state = {**state, "log": state["log"] + [folder]}
     times = prepare_block_times(store, state, block_headers)
     state = {**state, "block_times": state["block_times"] + [times]}
-    views = prepare_views(store, store.events(state), now)
-    store.manifest.commit(version, {**state, "views": views})
+    store.manifest.commit(version, updated_views(store, state, now))
     return ingest.backfill_timestamps(appended, store.block_times(state))
 
 
@@ -94,6 +101,7 @@ def initial_index(
         F.col("event_name").isin(list(kinds))
         & F.col("block_number").between(start_block, head)
     )
+    state = prepare_rejects(store, state, raw, event_specs, contract)
     _finish_pass(store, version, state, normalize_decoded(logs), block_headers)
     return store.events()
 
@@ -107,13 +115,21 @@ def backfill_block_times(store: EventStore, block_headers: DataFrame) -> DataFra
     version, state = store.state()
     requested = ingest.missing_timestamp_blocks(store.raw_events(state), store.block_times(state))
     results = header_source.lookup_block_times(requested, block_headers)
-    folder = store.manifest.new_folder("block_times")
+    state, written = _store_lookups(store, state, results)
+    store.manifest.commit(version, state)
+    return written
+
+
+def _store_lookups(store: EventStore, state: dict, results: DataFrame) -> tuple[dict, DataFrame]:
+    """``state`` with the times that were found and how many lookups succeeded and failed."""
+    folder = store.manifest.new_folder("lookups")
     results.sortWithinPartitions("block_number").write.parquet(folder)
     written = store.spark.read.parquet(folder)
     found = store.manifest.new_folder("block_times")
-    written.where(F.col("error").isNull()).select("block_number", "block_timestamp").write.parquet(found)
-    store.manifest.commit(version, {**state, "block_times": state["block_times"] + [found]})
-    return written
+    times = written.where(F.col("error").isNull()).select("block_number", "block_timestamp")
+    times.write.parquet(found)
+    counts = header_source.lookup_summary(written).first().asDict()
+    return {**state, "block_times": [*state["block_times"], found], "lookups": counts}, written
 
 
 def update(
@@ -124,8 +140,9 @@ def update(
     head: int,
     kinds: Sequence[str] = STORED_KINDS,
     chunk_size: int = 100_000,
+    skip_failed: bool = False,
 ) -> DataFrame:
-    """One catch-up pass against a node: resume, fetch by ranges, append, look up times, refresh.
+    """One catch-up pass against a node: fetch missing ranges, append, look up times, refresh.
 
     ``fetch(event_type, start, end)`` returns decoded logs of a block range and
     ``fetch_time(block_number)`` a block's Unix time; both run in the tasks. Failed time
@@ -133,17 +150,31 @@ def update(
     which then leaves the store as it was. Returns the appended rows.
     """
     version, state = store.state()
-    cursors = ingest.resume_points(store.raw_events(state), start_block, kinds)
-    ranges = ingest.block_ranges(cursors, head, chunk_size)
-    decoded = fetch_logs(ranges, fetch)
+    covered = state.get("fetched")
+    if covered is None:
+        cursors = ingest.resume_points(store.raw_events(state), start_block, kinds).collect()
+        covered = {r.event_type: [[start_block, r.next_block - 1]] for r in cursors}
+    wanted = {k: coverage.without([[start_block, head]], covered.get(k, [])) for k in kinds}
+    ranges = coverage.fetch_ranges(store.spark, wanted, chunk_size)
+    fetched = materialize(fetch_logs(ranges, fetch, keep_failures=skip_failed))
+    failed: dict[str, list] = {}
+    if skip_failed:
+        for row in fetched.where("failed IS NOT NULL").select("failed.*").collect():
+            failed.setdefault(row.event_type, []).append([row.first, row["last"]])
+        fetched = fetched.where("failed IS NULL").drop("failed")
+    state = state | {
+        "fetched": {
+            **covered,
+            **{
+                k: coverage.merged([*covered.get(k, []), *coverage.without(v, failed.get(k, []))])
+                for k, v in wanted.items()
+            },
+        }
+    }
     now = _now()
-    folder, appended = prepare_append(store, state, normalize_events(decoded), now)
+    folder, appended = prepare_append(store, state, normalize_events(fetched), now)
     state = {**state, "log": state["log"] + [folder]}
     requested = ingest.missing_timestamp_blocks(store.raw_events(state), store.block_times(state))
-    looked = header_source.fetch_block_times(requested, fetch_time)
-    times = store.manifest.new_folder("block_times")
-    looked.where(F.col("error").isNull()).select("block_number", "block_timestamp").write.parquet(times)
-    state = {**state, "block_times": state["block_times"] + [times]}
-    views = prepare_views(store, store.events(state), now)
-    store.manifest.commit(version, {**state, "views": views})
+    state, _ = _store_lookups(store, state, header_source.fetch_block_times(requested, fetch_time))
+    store.manifest.commit(version, updated_views(store, state, now))
     return ingest.backfill_timestamps(appended, store.block_times(state))

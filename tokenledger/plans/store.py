@@ -6,8 +6,11 @@ A store is a folder with a manifest (see ``tokenledger.plans.manifest``) that li
   store, for instance an existing log taken over as the first segment;
 * ``block_times``: segments of looked-up block times. Event files are never rewritten: a
   row's missing time is filled from these at read time;
-* ``views``: the folders of the six derived tables of the last refresh;
-* ``streams``: for each stream writing into the store, its last committed batch id.
+* ``views``: the folders of the six derived tables of the last refresh; ``viewed_log`` names the
+  segments that they cover, so that an update reads only newer ones;
+* ``streams``: for each stream writing into the store, its last committed batch id;
+* ``rejects``, ``removed``: raw logs that didn't decode, and rows that corrections took out;
+* ``fetched``, ``lookups``: the blocks fetched from a node, and the last block-time lookups.
 
 Every change writes new folders first and then commits one manifest version, so a failed
 step leaves the store as it was, and the six derived tables change together.
@@ -22,7 +25,9 @@ from pyspark.sql import functions as F
 
 from tokenledger.operators import balances, delegation, ingest
 from tokenledger.plans.manifest import Manifest
-from tokenledger.schemas import BLOCK_TIMES, CHAIN_EVENTS, NORMALIZED_COLUMNS
+from tokenledger.schemas import BLOCK_TIMES, CHAIN_EVENTS, NORMALIZED_COLUMNS, REJECTS
+from tokenledger.sources.logs import decode_rejects
+from tokenledger.sources.tables import materialize
 
 # Derived tables, in dependency order, with the order their files are written in.
 VIEW_ORDER = {
@@ -105,6 +110,10 @@ class EventStore:
         """
         return self.manifest.remove_unnamed()
 
+    def rejects(self) -> DataFrame:
+        """Raw logs that indexing passes could not decode, each with the first reason."""
+        return self._read(self.state()[1].get("rejects", []), REJECTS)
+
     def segment_events(self, paths: list[str]) -> DataFrame:
         return self._read(paths, CHAIN_EVENTS)
 
@@ -141,33 +150,49 @@ def prepare_block_times(store: EventStore, state: dict, looked_up: DataFrame) ->
     return folder
 
 
-def prepare_views(
-    store: EventStore, events: DataFrame, refreshed_at: dt.datetime | None = None
-) -> dict[str, str]:
-    """Compute and write the six derived tables into one unpublished run folder.
+def prepare_rejects(
+    store: EventStore, state: dict, raw: DataFrame, event_specs: DataFrame, contract: str
+) -> dict:
+    """``state`` with the contract's raw logs that don't decode, each with its reason, written."""
+    folder = store.manifest.new_folder("rejects")
+    mine = raw.where(F.lower("address") == F.lit(contract.lower()))
+    decode_rejects(mine, event_specs).write.parquet(folder)
+    return {**state, "rejects": [*state.get("rejects", []), folder]}
+
+
+def write_table(store: EventStore, path: str, name: str, df: DataFrame) -> DataFrame:
+    """Write a derived table in its stored order and read it back, which cuts the lineage.
+
+    Rows are computed once, before the sort, which looks at its input twice.
+    """
+    materialize(df).orderBy(*VIEW_ORDER[name]).write.parquet(path)
+    return store.spark.read.parquet(path)
+
+
+def prepare_views(store: EventStore, state: dict, refreshed_at: dt.datetime) -> dict:
+    """Compute the six derived tables from the whole log into one unpublished run folder.
 
-    Written tables are read back by the tables that depend on them, which cuts the lineage
-    and keeps each derived step from recomputing its inputs.
+    Returns ``state`` with the new tables, the log segments that they cover and, for later
+    updates, each delegator's latest delegation with its place in the chain.
     """
-    refreshed_at = refreshed_at or dt.datetime.now(dt.timezone.utc)
+    events = store.events(state)
     run = store.manifest.new_folder("views")
-    spark = store.spark
     paths = {name: f"{run}/{name}" for name in VIEW_ORDER}
 
     def write(name: str, df: DataFrame) -> DataFrame:
-        df.orderBy(*VIEW_ORDER[name]).write.parquet(paths[name])
-        return spark.read.parquet(paths[name])
+        return write_table(store, paths[name], name, df)
 
     history = write("token_balances", balances.token_balances(events))
-    current = write(
-        "current_token_balances",
-        balances.current_from_history(history),
-    )
+    current = write("current_token_balances", balances.current_from_history(history))
     write("top_1000_holders", balances.top_holders(current, 1000))
     power = write("delegate_power", delegation.delegate_power(events, refreshed_at))
     write("current_delegate_power", delegation.current_delegate_power(power))
-    write("current_delegations", delegation.current_delegations(events, current))
-    return paths
+    latest = f"{run}/latest_delegations"
+    delegation.latest_delegations(delegation.delegation_changes(events)).write.parquet(latest)
+    delegations = delegation.with_balances(store.spark.read.parquet(latest), current)
+    write("current_delegations", delegations)
+    return {**state, "views": paths, "viewed_log": state["log"],
+            "latest_delegations": latest, "changes": {}}
 
 
 def refresh_views(
@@ -178,9 +203,9 @@ def refresh_views(
     Returns one row per published table with its row count.
     """
     version, state = store.state()
-    paths = prepare_views(store, store.events(state), refreshed_at)
-    store.manifest.commit(version, {**state, "views": paths})
-    return view_counts(store.spark, paths)
+    state = prepare_views(store, state, refreshed_at or dt.datetime.now(dt.timezone.utc))
+    store.manifest.commit(version, state)
+    return view_counts(store.spark, state["views"])
 
 
 def view_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:

@@ -135,6 +135,30 @@ DECODED = T.StructType(
     ]
 )
 
+# Raw logs that do not decode.
+REJECTS = T.StructType(
+    [
+        T.StructField("contract", T.StringType()),
+        T.StructField("block_number", T.LongType()),
+        T.StructField("log_index", T.IntegerType()),
+        T.StructField("transaction_hash", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+# A block range that a node did not answer for.
+FAILED_RANGE = T.StructField(
+    "failed",
+    T.StructType(
+        [
+            T.StructField("event_type", T.StringType()),
+            T.StructField("first", T.LongType()),
+            T.StructField("last", T.LongType()),
+            T.StructField("error", T.StringType()),
+        ]
+    ),
+)
+
 TABLE_SCHEMAS = {
     "chain_events": CHAIN_EVENTS,
     "raw_logs": RAW_LOGS,

@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tokenledger.functions.columns import address, bytes_hex, hash_key
 from tokenledger.functions.words import address_text, bytes32_text, with_uint256_texts
-from tokenledger.schemas import AMOUNT_ARGS, CHUNK_SIZE, DECODED_LOGS, KIND_ARGS
+from tokenledger.schemas import AMOUNT_ARGS, CHUNK_SIZE, DECODED_LOGS, FAILED_RANGE, KIND_ARGS
+
 
 def _specs(event_specs: DataFrame) -> DataFrame:
     """Event definitions with each input's slot among the indexed or the data inputs."""
@@ -196,15 +198,16 @@ def normalize_decoded(decoded: DataFrame) -> DataFrame:
     )
 
 
-def fetch_logs(ranges: DataFrame, fetch) -> DataFrame:
+def fetch_logs(ranges: DataFrame, fetch, keep_failures: bool = False) -> DataFrame:
     """Decoded logs fetched per (event_type, range_start, range_end) range by ``fetch``.
 
     ``fetch(event_type, start, end)`` runs in the tasks and returns an iterable of mappings
     with the decoded-log fields (``event``, ``args``, ``logIndex``, ``transactionIndex``,
     ``transactionHash``, ``address``, ``blockHash``, ``blockNumber``); hashes may be bytes or
-    hex text. A failing range fails the task, and with it the whole read, as a partial fetch
-    would leave a gap below the next resume point. ``fetch`` must have no side effects, since a
-    retried task calls it again.
+    hex text. ``fetch`` must have no side effects, since a retried task calls it again.
+
+    A failing range fails the task, and with it the whole read. With ``keep_failures`` it gives
+    one row instead, with the range in ``failed`` and no log; rows of logs have null there.
     """
     import pandas as pd
 
@@ -214,25 +217,37 @@ def fetch_logs(ranges: DataFrame, fetch) -> DataFrame:
         text = str(v)
         return bytes.fromhex(text[2:] if text.lower().startswith("0x") else text)
 
+    def decoded(log):
+        return {
+            "event": log["event"],
+            "args": {k: str(v) for k, v in dict(log["args"]).items()},
+            "logIndex": int(log["logIndex"]),
+            "transactionIndex": int(log["transactionIndex"]),
+            "transactionHash": to_bytes(log["transactionHash"]),
+            "address": log["address"],
+            "blockHash": to_bytes(log["blockHash"]),
+            "blockNumber": int(log["blockNumber"]),
+        }
+
+    schema = T.StructType([*DECODED_LOGS, FAILED_RANGE]) if keep_failures else DECODED_LOGS
+
     def run(batches):
         for pdf in batches:
             rows = []
             for kind, start, end in zip(pdf["event_type"], pdf["range_start"], pdf["range_end"]):
-                for log in fetch(kind, int(start), int(end)):
-                    rows.append(
-                        {
-                            "event": log["event"],
-                            "args": {k: str(v) for k, v in dict(log["args"]).items()},
-                            "logIndex": int(log["logIndex"]),
-                            "transactionIndex": int(log["transactionIndex"]),
-                            "transactionHash": to_bytes(log["transactionHash"]),
-                            "address": log["address"],
-                            "blockHash": to_bytes(log["blockHash"]),
-                            "blockNumber": int(log["blockNumber"]),
-                        }
-                    )
-            yield pd.DataFrame(rows, columns=DECODED_LOGS.fieldNames())
+                try:
+                    rows += [decoded(log) for log in fetch(kind, int(start), int(end))]
+                except Exception as error:
+                    if not keep_failures:
+                        raise
+                    why = f"{type(error).__name__}: {error}"
+                    failed = {"event_type": kind, "first": int(start), "last": int(end), "error": why}
+                    rows.append({"failed": failed})
+            frame = pd.DataFrame(rows, columns=schema.fieldNames())
+            for number in ("logIndex", "transactionIndex", "blockNumber"):
+                frame[number] = frame[number].astype("Int64")
+            yield frame.astype(object).where(frame.notna(), None) if keep_failures else frame
 
     # One range per task: a fetch is I/O bound and ranges are few per run.
     spread = ranges.repartition(F.col("event_type"), F.col("range_start"))
-    return spread.mapInPandas(run, DECODED_LOGS)
+    return spread.mapInPandas(run, schema)

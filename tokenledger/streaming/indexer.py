@@ -2,7 +2,7 @@
 
 Raw log files are read as a stream. Each micro-batch keeps the token contract's logs of the
 stored kinds that decode, appends the keys the store lacks (ids above the stored maximum),
-fills block times from looked-up headers, rebuilds the derived tables and publishes all of it
+fills block times from looked-up headers, updates the derived tables and publishes all of it
 with one manifest version that also records the batch id. A batch replayed after a restart is
 skipped, and keys stored earlier are skipped anyway, so there is no loss and no repeat. No
 watermark is used: late logs are kept.
@@ -17,7 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tokenledger.plans.store import EventStore, prepare_append, prepare_block_times, prepare_views
+from tokenledger.plans.refresh import updated_views
+from tokenledger.plans.store import (
+    EventStore,
+    prepare_append,
+    prepare_block_times,
+    prepare_rejects,
+)
 from tokenledger.schemas import RAW_LOGS, STORED_KINDS
 from tokenledger.sources.logs import decode_logs, normalize_decoded
 from tokenledger.sources.tables import stream_id
@@ -67,13 +73,14 @@ class StoreIndexer:
             return
         mine = batch.where(F.lower("address") == F.lit(self.contract))
         decoded = decode_logs(mine, self.event_specs).where(F.col("event_name").isin(self.kinds))
+        state = prepare_rejects(self.store, state, batch, self.event_specs, self.contract)
         now = dt.datetime.now(dt.timezone.utc)
         folder, _ = prepare_append(self.store, state, normalize_decoded(decoded), now)
         state = {**state, "log": state["log"] + [folder]}
         times = prepare_block_times(self.store, state, self.block_headers)
         state = {**state, "block_times": state["block_times"] + [times]}
         if self.refresh:
-            state = {**state, "views": prepare_views(self.store, self.store.events(state), now)}
+            state = updated_views(self.store, state, now)
         state["streams"] = {**streams, self.name: {"stream": stream, "batch": batch_id}}
         self.store.manifest.commit(version, state)
 
