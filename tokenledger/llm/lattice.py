@@ -9,6 +9,8 @@ import numpy as np
 #: A character outside the vocabulary shares one score with this many others.
 OTHER_CHARACTERS = 150_000
 NEVER = -1e30
+#: Words of one length are handled in groups of so many characters, or one longer word.
+TOGETHER = 1 << 14
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -69,7 +71,7 @@ class Lattice:
         hashes = _hashes(_codes(words))
         size = hashes.shape[1] - 1
         lengths = self._up_to(size)
-        arcs = np.full((len(words), size, len(lengths)), self._end + 1, dtype=np.int64)
+        arcs = np.full((len(words), size, len(lengths)), self._end + 1, dtype=np.int32)
         for i, n in enumerate(lengths):
             found = hashes[:, n:] - hashes[:, :-n] * self._powers[n]
             at = np.minimum(np.searchsorted(self._sorted, found), len(self._sorted) - 1)
@@ -102,26 +104,35 @@ class Lattice:
         """Natural log of each word's probability in each class: one row for each word."""
         out = np.empty((len(words), len(self.scores)))
         for at, same in by_length(words):
-            total = self._forward(self.scores[:, self._arcs(same)])[:, :, -1]
-            out[at] = (total + self.scores[:, self._end, None]).T
+            arcs = self._arcs(same)
+            # Only short words are followed in all classes at once: memory grows with length.
+            step = len(self.scores) if arcs[..., 0].size <= TOGETHER else 1
+            for k in range(0, len(self.scores), step):
+                scores = self.scores[k : k + step]
+                total = self._forward(scores[:, arcs])[:, :, -1]
+                out[at, k : k + step] = (total + scores[:, self._end, None]).T
         return out
 
     def expected(self, words: list[str], counts: np.ndarray) -> np.ndarray:
         """How often each class is expected to use each piece, over ``counts`` of each word."""
         out = np.zeros((len(self.scores), self._end + 2))
         for at, same in by_length(words):
-            arcs = self._arcs(same)
-            weights = self.scores[:, arcs]
-            before, after = self._forward(weights), self._backward(weights)
-            times = counts[at].T
-            size = arcs.shape[1]
-            for i, n in enumerate(self._up_to(size)):
-                used = before[:, :, : size - n + 1] + weights[:, :, : size - n + 1, i]
-                used = np.exp(used + after[:, :, n:] - before[:, :, -1:]) * times[:, :, None]
-                ids = arcs[:, : size - n + 1, i].ravel()
-                for k in range(len(out)):
-                    out[k] += np.bincount(ids, used[k].ravel(), minlength=out.shape[1])
-            out[:, self._end] += times.sum(axis=1)
+            all_arcs = self._arcs(same)
+            for k, scores in enumerate(self.scores):
+                # Most words occur in one class; the others have nothing to add.
+                times = counts[at, k]
+                arcs, times = all_arcs[times > 0], times[times > 0]
+                if not len(times):
+                    continue
+                weights = scores[None, arcs]
+                before, after = self._forward(weights), self._backward(weights)
+                size = arcs.shape[1]
+                for i, n in enumerate(self._up_to(size)):
+                    used = before[0, :, : size - n + 1] + weights[0, :, : size - n + 1, i]
+                    used = np.exp(used + after[0, :, n:] - before[0, :, -1:]) * times[:, None]
+                    ids = arcs[:, : size - n + 1, i].ravel()
+                    out[k] += np.bincount(ids, used.ravel(), minlength=out.shape[1])
+                out[k, self._end] += times.sum()
         return out[:, :-1]
 
 
@@ -130,7 +141,7 @@ def _log_sum(values: np.ndarray) -> np.ndarray:
     return most + np.log(np.exp(values - most[..., None]).sum(axis=-1))
 
 
-def by_length(words: list[str], together: int = 1 << 14):
+def by_length(words: list[str], together: int = TOGETHER):
     """Positions and words in groups of one length, at most ``together`` characters each."""
     lengths = np.array([len(w) for w in words], dtype=np.int64)
     order = np.argsort(lengths, kind="stable")

@@ -115,10 +115,12 @@ def score_texts(docs: DataFrame, held_out: Column, vocabulary_file: str) -> Data
         lattice = Lattice(pieces, scores)
         for batch in batches:
             counts = np.stack([c.to_numpy() for c in batch.columns[2:]], axis=1)
-            spelling = np.exp(np.maximum(lattice.marginals(batch.column(1).to_pylist()), -690))
-            mass = np.maximum(counts - DISCOUNT, 0) + spelled * spelling
+            # Added as logarithms, since a long word's spelling is too unlikely for a plain number.
+            spelling = np.log(spelled) + lattice.marginals(batch.column(1).to_pylist())
+            seen_mass = np.full(counts.shape, -np.inf)
+            np.log(counts - DISCOUNT, out=seen_mass, where=counts > 0)
             total = counts.sum(axis=1)
-            worth = np.log10(mass / (tokens + 1))
+            worth = (np.logaddexp(seen_mass, spelling) - np.log(tokens + 1)) / math.log(10)
             lowest = np.log10((total + 1) / (all_tokens + all_types + 1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(total), pa.array(lowest), *map(pa.array, worth.T)],

@@ -196,9 +196,14 @@ def _few_changes(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
-    path = fresh_dir(rows.sparkSession, name)
+    """``rows`` written to the shared work folder and read back."""
+    spark = rows.sparkSession
+    path = fresh_dir(spark, name)
     rows.write.parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    # Spark deletes the shuffle files of finished steps only after a collection in its driver,
+    # which may take longer to come than this job takes to fill the disks.
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path)
 
 
 def _sharing(members: DataFrame, others: DataFrame) -> DataFrame:
@@ -277,15 +282,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``exact``. Blank lines never count. Rows repeated under one id have the same places, so none
     of their lines repeats the other's.
     """
-    spark = docs.sparkSession
     hashed = _hashed(text_lines(docs))
-    path = fresh_dir(spark, "lines")
-    hashed.groupBy("hash", "check").agg(
+    firsts = hashed.groupBy("hash", "check").agg(
         F.min(F.struct(*PLACE)).alias("first"),
         F.count(F.lit(1)).alias("places"),
         *[F.min(h).alias(h) for h in HALVES],
-    ).write.parquet(path)
-    firsts = spark.read.parquet(path)
+    )
+    firsts = _stored(firsts, "lines")
 
     several = firsts.where("places > 1").select("hash", "check", "first")
     place = F.struct(*PLACE)
@@ -308,9 +311,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .join(firsts.select("hash", "check", "first"), ["hash", "check", "first"], "left_semi")
         .select(*PLACE, "words")
     )
-    path = fresh_dir(spark, "line-candidates")
-    candidates.dropDuplicates(PLACE).write.parquet(path)
-    near = _one_word_apart(spark.read.parquet(path)).unionByName(
+    candidates = _stored(candidates.dropDuplicates(PLACE), "line-candidates")
+    near = _stored(_one_word_apart(candidates), "line-near").unionByName(
         _some_words_apart(hashed.select(place.alias("place"), "words"), exact)
     )
     near = near.groupBy("place").agg(F.min("keep").alias("keep"), F.lit(False).alias("exact"))

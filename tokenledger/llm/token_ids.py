@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 
 ID_TYPE = np.dtype("<u4")
 #: Distinct pieces, and words among them, that a worker remembers before it starts over.
-MAX_PIECES, MAX_WORDS = 2_000_000, 500_000
+MAX_PIECES, MAX_WORDS = 1_000_000, 300_000
 #: Texts are encoded in groups of about so many bytes.
 BYTES_AT_ONCE = 8_000_000
 PIECES_PER_CALL = 5_000
@@ -130,6 +130,8 @@ class TokenEncoder:
         for a, b in zip(edges, edges[1:]):
             some = texts.slice(a, b - a)
             yield self._by_piece(some) if self._gaps else self._plain(some.to_pylist())
+            # Arrow would keep the memory of its tables, which other workers need.
+            pa.default_memory_pool().release_unused()
 
     def _by_piece(self, texts: pa.Array) -> list[bytes]:
         if len(self._pieces) > MAX_PIECES:
