@@ -391,6 +391,11 @@ def contract_admin_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- searches and lookups -------------------------------------------------------------------
 
 
+def index_all_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each address gained or lost of every token in the raw archive."""
+    return archive.token_changes(*_raw(spark, data_dir))
+
+
 def find_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored transfers to one address within a block range."""
     found = search.find_events(
