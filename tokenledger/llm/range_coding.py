@@ -226,6 +226,8 @@ def write_token_file(
                 size += len(data[-1]) // ID_TYPE.itemsize
                 if size >= SEGMENT_TOKENS:
                     yield flush()
+            # Arrow would keep the memory of its tables, which the segments and other workers need.
+            pa.default_memory_pool().release_unused()
         if data:
             yield flush()
 
