@@ -55,3 +55,13 @@ def test_changes_of_every_token_are_exact(spark, data_dir_root):
         (*key, len(logs), str(net), min(blocks), max(blocks))
         for key, (logs, net, blocks) in expected.items()
     )
+
+
+def test_a_compacted_log_without_tables_gets_them_with_the_next_batch(spark):
+    store = EventStore.open(spark, new_root())
+    for part in (GOLDEN[:3], GOLDEN[3:6]):
+        store_plans.append_events(store, frame(spark, part).select(*NORMALIZED))
+    compact_log(store)
+    headers = spark.createDataFrame([], "block_number long, block_timestamp long")
+    refresh.refresh_changes(store, frame(spark, GOLDEN[6:8]).select(*NORMALIZED), headers)
+    assert sorted(store.state()[1]["views"]) == sorted(store_plans.VIEW_ORDER)

@@ -172,7 +172,7 @@ def refresh_changes(store: EventStore, batch: DataFrame, block_headers: DataFram
     """
     now = dt.datetime.now(dt.timezone.utc)
     version, state = store.state()
-    if "viewed_log" not in state:
+    if state.get("viewed_log") is None:
         version = store.manifest.commit(version, prepare_views(store, state, now))
         state = store.state()[1]
     before = state["views"]
