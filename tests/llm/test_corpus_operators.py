@@ -3,6 +3,7 @@
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from tokenledger.llm import exact_dedup, line_dedup, packing, simhash_dedup
 from tokenledger.llm.lattice import Lattice
@@ -56,6 +57,60 @@ def test_lines_around_a_common_passage_are_matched_by_their_own_words(spark):
     assert [(r["doc_id"], r["keep_doc_id"], r["exact"]) for r in rows] == [(31, 8, False)]
 
 
+def test_lines_with_a_passage_in_common_but_too_many_own_words_never_meet(spark):
+    passage = [f"passage{i}" for i in range(80)]
+    texts = [(f"{i}", [f"own{i}x{j}" for j in range(20)] + passage) for i in range(300)]
+    lines = spark.createDataFrame(texts, "place string, words array<string>")
+    keys = line_dedup._rarest_words(lines)
+    assert keys.count() == 0
+
+
+def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
+    """Made-up lines: copies of a few, with words replaced, added and removed."""
+    rng = np.random.default_rng(5)
+    vocabulary = [f"{'abcdefgh'[i % 8] * (i % 7 + 1)}{i}" for i in range(300)]
+    originals = [list(rng.choice(vocabulary, n)) for n in rng.integers(6, 60, 12)]
+    texts = []
+    for _ in range(150):
+        line = list(originals[rng.integers(12)])
+        for _ in range(rng.integers(0, len(line) // 6 + 2)):
+            at, word = rng.integers(len(line)), str(rng.choice(vocabulary))
+            line[at : at + rng.integers(0, 2)] = [word] * rng.integers(0, 2)
+            line = line or ["x"]
+        texts.append(line)
+
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    expected = {
+        i + 1
+        for i, a in enumerate(texts)
+        if any(distance(a, b) <= min(len(a), len(b)) // 8 for b in texts[:i])
+    }
+    found = line_dedup.repeated_lines(table(spark, [" ".join(x) for x in texts])).collect()
+    assert {r["doc_id"] for r in found} == expected
+    assert all(
+        distance(texts[r["doc_id"] - 1], texts[r["keep_doc_id"] - 1]) <= len(texts[r["doc_id"] - 1]) // 8
+        for r in found
+    )
+
+
+def test_texts_under_one_id_keep_their_own_lines(spark):
+    rows = [(1, "a\nb", "x"), (1, "c\na", "y"), (1, "c\na", "y"), (None, "d\ne", "z"), (2, "e\nf", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _doc string")
+    docs = docs.withColumns({"of": F.lit(1), "cuts": F.lit(2), "version": F.lit(3), "row": F.lit(4)})
+    got = line_dedup.drop_repeated_lines(docs)
+    assert got.columns == [*docs.columns, "dropped_lines"]
+    lines = {line for r in got.collect() for line in r["text"].split("\n")}
+    assert lines >= set("abcdef") and got.count() == len(rows)
+    assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
+
+
 def test_anchors_join_all_fingerprints_three_bits_apart(spark):
     rng = np.random.default_rng(0)
     bits = rng.integers(0, 2**63, 2000, dtype=np.uint64)

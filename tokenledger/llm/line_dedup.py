@@ -13,7 +13,9 @@ Lines that may differ in more words are found by neighbouring words. A changed w
 pairs of neighbours at most, so with ``n`` changes two lines have one of their first ``2 n + 1``
 pairs in common, in whatever order all pairs are put. Long pairs come first, as they are rare.
 Where many lines share a pair, such as a passage that is often quoted, these lines are matched
-again with their rarest pairs first. Everything runs in built-in functions.
+again by their rarest words: with ``n`` changes, two lines have one of their ``n + 1`` rarest words
+in common. Lines with more words of their own than changes allowed then never meet by the passage.
+Everything runs in built-in functions.
 """
 
 from __future__ import annotations
@@ -27,16 +29,18 @@ from tokenledger.sources.tables import fresh_dir
 
 #: So many words allow one change. Shorter lines are compared exactly: one word is too large a part.
 LEAST_WORDS = 8
-#: Lines that share a pair of words with more lines than this are matched by their rarest pairs.
+#: Lines that share a pair of words with more lines than this are matched by their rarest words.
 CROWD = 16
-PLACE = ["doc_id", "line_no"]
+#: Where a line stands. ``version``, a hash of the whole text, tells rows under one id apart.
+PLACE = ["doc_id", "version", "line_no"]
 HALVES = ["first0", "last0", "first1", "last1"]
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``line_no`` (from 0) and ``line``, for each line that isn't blank."""
+    """``doc_id``, ``version``, ``line_no`` (from 0) and ``line``, for each line that isn't blank."""
     split = F.split(whole_text(F.col("text")), "\n")
-    lines = docs.select("doc_id", F.posexplode(split).alias("line_no", "line"))
+    version = F.xxhash64("text").alias("version")
+    lines = docs.select("doc_id", version, F.posexplode(split).alias("line_no", "line"))
     return lines.where(F.trim("line") != "")
 
 
@@ -219,20 +223,19 @@ def _sharing(members: DataFrame, others: DataFrame) -> DataFrame:
     )
 
 
-def _rarest_pairs(texts: DataFrame) -> DataFrame:
-    """``place``, ``count`` and ``key`` for the pairs of words that each text must be looked up by
-    if the pairs that the fewest of ``texts`` have come first; without those of one text only."""
-    line = ["place", "count", "line", "share"]
-    pairs = texts.select(
+def _rarest_words(texts: DataFrame) -> DataFrame:
+    """``place``, ``count`` and ``key`` for the words that each text must be looked up by if those
+    that the fewest of ``texts`` have come first; without the words of one text only."""
+    count = F.size("words")
+    found = texts.select(
         "place",
-        F.size("words").alias("count"),
-        F.xxhash64("words").alias("line"),
-        _pairs_to_share(F.col("words")).alias("share"),
-        F.explode(_word_pairs(F.col("words"))).alias("key"),
+        count.alias("count"),
+        (F.floor(count / LEAST_WORDS) + 1).alias("share"),
+        F.explode(F.transform(F.array_distinct("words"), lambda w: F.xxhash64(w))).alias("key"),
     )
-    sizes = pairs.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
-    rank = F.row_number().over(Window.partitionBy(*line).orderBy("size", "key"))
-    ranked = pairs.join(sizes.hint("merge"), "key").withColumn("rank", rank)
+    sizes = found.groupBy("key").agg(F.count(F.lit(1)).alias("size"))
+    rank = F.row_number().over(Window.partitionBy("place").orderBy("size", "key"))
+    ranked = found.join(sizes.hint("merge"), "key").withColumn("rank", rank)
     return ranked.where("rank <= share AND size > 1").select("place", "count", "key")
 
 
@@ -264,7 +267,7 @@ def _some_words_apart(lines: DataFrame, copies: DataFrame) -> DataFrame:
     texts = _stored(texts.where("again").select("place", "words"), "line-texts")
     near = _few_changes(alike, texts)
 
-    rarest = _rarest_pairs(texts.join(crowded, "place", "left_semi").distinct())
+    rarest = _rarest_words(texts.join(crowded, "place", "left_semi").distinct())
     rarest = _stored(rarest, "line-rarest")
     # Most lines of a crowd are like its first one; only the others are compared with all.
     firsts = rarest.groupBy("key").agg(F.min(F.struct("place", "count")).alias("first"))
@@ -278,9 +281,10 @@ def _some_words_apart(lines: DataFrame, copies: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one.
 
-    Returns ``doc_id``, ``line_no``, ``keep_doc_id``, ``keep_line_no`` (the earlier line) and
-    ``exact``. Blank lines never count. Rows repeated under one id have the same places, so none
-    of their lines repeats the other's.
+    Returns ``doc_id``, ``version``, ``line_no``, ``keep_doc_id``, ``keep_line_no`` (the earlier
+    line, which may repeat a still earlier one) and ``exact``. Blank lines never count. Equal rows
+    under one id have the same places, so none of their lines repeats the other's; different texts
+    under one id are told apart by ``version``, a hash of the text, and come in its order.
     """
     hashed = _hashed(text_lines(docs))
     firsts = hashed.groupBy("hash", "check").agg(
@@ -327,13 +331,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with ``text`` lacking its repeated lines, and ``dropped_lines``, their numbers.
 
-    Every row and column of ``docs`` stays; a text of which no line is left becomes empty. A null
-    text stays null.
+    Every row and column of ``docs`` stays, but for an earlier ``dropped_lines``; a text of which no
+    line is left becomes empty. A null text stays null, and an empty table stays empty.
     """
     dropped = (
         repeated_lines(docs)
-        .groupBy(F.col("doc_id").alias("_doc"))
-        .agg(F.sort_array(F.collect_set("line_no")).alias("dropped_lines"))
+        .groupBy("doc_id", "version")
+        .agg(F.sort_array(F.collect_set("line_no")).alias("cuts"))
+        .select(F.struct("doc_id", "version").alias("of"), "cuts")
     )
 
     def kept(parts: Column) -> Column:
@@ -342,17 +347,20 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
         stretch = lambda i: F.slice(lines, F.get(cuts, i) + 2, F.get(cuts, i + 1) - F.get(cuts, i) - 1)
         return F.transform(F.sequence(F.lit(0), F.size(cuts) - 2), stretch)
 
-    lines = F.split("text", "\n")
-    cuts = F.concat(F.array(F.lit(-1)), "dropped_lines", F.array(F.size(lines)))
+    # The table's own columns travel in one struct, so that no name can clash with those added.
+    row, columns = F.col("row"), [c for c in docs.columns if c != "dropped_lines"]
+    own = docs.select(
+        F.struct("doc_id", F.xxhash64("text").alias("version")).alias("document"),
+        F.struct(*[docs[c] for c in columns]).alias("row"),
+    )
+    lines = F.split(row["text"], "\n")
+    cuts = F.concat(F.array(F.lit(-1)), "cuts", F.array(F.size(lines)))
     parts = F.struct(lines.alias("lines"), cuts.alias("cuts"))
-    text = F.when(F.col("_doc").isNotNull(), F.array_join(F.flatten(with_value(parts, kept)), "\n"))
-    columns = [c for c in docs.columns if c != "dropped_lines"]
-    return (
-        docs.select(*columns)
-        .join(dropped, F.col("doc_id") == F.col("_doc"), "left")
-        .withColumn("text", F.coalesce(text, F.col("text")))
-        .select(
-            *columns,
-            F.coalesce("dropped_lines", F.array().cast("array<int>")).alias("dropped_lines"),
-        )
+    text = F.when(F.col("cuts").isNotNull(), F.array_join(F.flatten(with_value(parts, kept)), "\n"))
+    return own.join(dropped, F.col("document").eqNullSafe(F.col("of")), "left").select(
+        *[
+            F.coalesce(text, row["text"]).alias(c) if c == "text" else row[c].alias(c)
+            for c in columns
+        ],
+        F.coalesce("cuts", F.array().cast("array<int>")).alias("dropped_lines"),
     )
