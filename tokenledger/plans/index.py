@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tokenledger.operators import archive, ingest
 from tokenledger.plans import coverage
+from tokenledger.plans.argument_index import with_argument_index
 from tokenledger.plans.refresh import updated_views
 from tokenledger.plans.store import (
     EventStore,
@@ -41,6 +42,8 @@ def _finish_pass(
     state = {**state, "log": state["log"] + [folder]}
     times = prepare_block_times(store, state, block_headers)
     state = {**state, "block_times": state["block_times"] + [times]}
+    if "arguments" in state:
+        state = with_argument_index(store, state)
     store.manifest.commit(version, updated_views(store, state, now))
     return ingest.backfill_timestamps(appended, store.block_times(state))
 

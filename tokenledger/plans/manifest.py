@@ -98,7 +98,7 @@ class Manifest:
         _, state = self.current()
         named = [*state["log"], *state["block_times"], *state["views"].values()]
         named += [*state.get("removed", []), *state.get("rejects", [])]
-        named += state.get("changes", {}).values()
+        named += [*state.get("changes", {}).values(), *state.get("arguments", {}).values()]
         removed = []
         for folder in self._made:
             if any(path == folder or path.startswith(f"{folder}/") for path in named):

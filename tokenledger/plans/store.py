@@ -10,6 +10,7 @@ A store is a folder with a manifest (see ``tokenledger.plans.manifest``) that li
   segments that they cover, so that an update reads only newer ones;
 * ``streams``: for each stream writing into the store, its last committed batch id;
 * ``rejects``, ``removed``: raw logs that didn't decode, and rows that corrections took out;
+* ``arguments``: the index of argument values of each log segment, once there is one;
 * ``fetched``, ``lookups``: the blocks fetched from a node, and the last block-time lookups.
 
 Every change writes new folders first and then commits one manifest version, so a failed
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokenledger.operators import balances, delegation, ingest
+from tokenledger.plans.argument_index import with_argument_index
 from tokenledger.plans.manifest import Manifest
 from tokenledger.schemas import BLOCK_TIMES, CHAIN_EVENTS, NORMALIZED_COLUMNS, REJECTS
 from tokenledger.sources.logs import decode_rejects
@@ -233,5 +235,8 @@ def append_events(
     appended_at = appended_at or dt.datetime.now(dt.timezone.utc)
     version, state = store.state()
     folder, rows = prepare_append(store, state, batch, appended_at)
-    store.manifest.commit(version, {**state, "log": state["log"] + [folder]})
+    state = {**state, "log": state["log"] + [folder]}
+    if "arguments" in state:
+        state = with_argument_index(store, state)
+    store.manifest.commit(version, state)
     return rows
