@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledger import A, B, GOLDEN, event, frame, rows
 from tokenledger.operators import ingest
-from tokenledger.plans import coverage, index
+from tokenledger.plans import argument_index, coverage, index
 from tokenledger.plans import store as store_plans
 from tokenledger.plans.store import EventStore
 from tokenledger.sources.logs import decode_rejects
@@ -162,9 +162,11 @@ def test_update_against_a_node_resumes_and_retries_times(spark):
     first = index.update(store, fetch, fetch_time, 0, 300_000)
     assert first.count() == 4
     assert store.events().where("block_number = 150000 and block_timestamp is null").count() == 1
+    argument_index.index_arguments(store)
     fetch, fetch_time = fake_node(logs_, times)
     second = index.update(store, fetch, fetch_time, 0, 300_000)
     assert second.count() == 0
+    assert set(store.state()[1]["arguments"]) == set(store.state()[1]["log"])
     assert store.events().where("block_timestamp is null").count() == 0
     balances = dict(rows(store.view("current_token_balances").select("address", "current_balance")))
     from ledger import A, B
