@@ -8,8 +8,8 @@ Every job takes ``(spark, data_dir)``, where ``data_dir`` holds the Parquet tabl
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from tokenledger.operators import activity, archive, balances, delegation, holding, ingest
-from tokenledger.operators import power_audit, search
+from tokenledger.operators import activity, airdrop, archive, average_power, balances, delegation
+from tokenledger.operators import holding, ingest, origins, power_audit, search
 from tokenledger.plans import correction, index, overview, refresh
 from tokenledger.plans import store as store_plans
 from tokenledger.plans.store import EventStore
@@ -588,6 +588,30 @@ def voting_power_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def holder_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the token spread: each address's first sender and where that chain of senders began."""
+    return origins.holder_origins(transfers(spark, data_dir))
+
+
+def airdrop_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per claimant of the airdrop: what it claimed, holds and passed on, and its delegates."""
+    return airdrop.airdrop_outcome(
+        transfers(spark, data_dir),
+        delegation_changes(spark, data_dir),
+        current_token_balances(spark, data_dir),
+        current_delegations(spark, data_dir),
+        TOKEN_CONTRACT,
+    )
+
+
+def delegate_average_power(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delegate's average voting power per month and its share of all votes."""
+    return average_power.delegate_average_power(
+        delegate_power(spark, data_dir),
+        average_power.all_block_times(_events(spark, data_dir), _clock(spark, data_dir)),
+    )
+
+
 def account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per account from the six derived tables, after a refresh."""
     store = _store_over_log(spark, data_dir)
