@@ -64,13 +64,24 @@ def _type(entry: dict) -> str:
     return f"({','.join(map(_type, entry['components']))}){entry['type'][len('tuple'):]}"
 
 
+def event_signature(entry: dict) -> str:
+    """An ABI event's name with the types of its inputs."""
+    return f"{entry['name']}({','.join(map(_type, entry['inputs']))})"
+
+
+def event_topic(entry: dict) -> str:
+    """The first topic of an ABI event's logs."""
+    return "0x" + keccak256(event_signature(entry).encode()).hex()
+
+
 def event_definitions(
     spark: SparkSession, abi: str, events: Collection[str] | None = None
 ) -> DataFrame:
     """The events of a contract's ABI (JSON text), or those named in ``events``.
 
     Anonymous events are left out, as their logs don't name them. An event with an input that
-    takes more than one word, or is signed, is an error: leave it out by naming the others.
+    takes more than one word, or is signed, is an error: leave it out by naming the others, and
+    decode its logs with ``tokenledger.sources.abi_values``.
     """
     rows = []
     for entry in json.loads(abi):
@@ -83,8 +94,7 @@ def event_definitions(
         unread = [kind for _, kind, _ in inputs if not READABLE.fullmatch(kind)]
         if unread:
             raise ValueError(f"event {name} has inputs that can't be decoded: {', '.join(unread)}")
-        signature = f"{name}({','.join(kind for _, kind, _ in inputs)})"
-        rows.append(("0x" + keccak256(signature.encode()).hex(), name, signature, inputs))
+        rows.append((event_topic(entry), name, event_signature(entry), inputs))
     missing = set(events or ()) - {row[1] for row in rows}
     if missing:
         raise ValueError(f"the ABI has no events {', '.join(sorted(missing))}")
