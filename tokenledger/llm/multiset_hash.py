@@ -2,7 +2,7 @@
 
 A paragraph is hashed to a wide vector, and a document's fingerprint is the sum of its
 paragraphs' vectors, each lane modulo a power of two. So the order of paragraphs does not
-matter, and adding or removing one adds or subtracts its vector (``combine``).
+matter, and adding or removing one adds or subtracts its vector (``combine``, ``remove``).
 
 The vector has two parts. Six lanes of 40 bits hash the whole paragraph: they tell whether two
 documents have the same paragraphs. Another 120 lanes of 16 bits sum random bits of its clauses: the
@@ -98,6 +98,14 @@ def combine(left: Column, right: Column) -> Column:
     return _reduced(F.zip_with(left, right, lambda a, b: a + b))
 
 
+def remove(left: Column, right: Column) -> Column:
+    """The fingerprint vector of a text without some of its paragraphs, whose vector is ``right``."""
+    # Each lane of 16 bits gets one more, so that none borrows from the next.
+    sampled = lambda i: (i >= STRONG_LANES) & (i < STRONG_LANES + SAMPLED_LONGS)
+    spare = lambda x, i: F.when(sampled(i), x + _long(ONE_PER_LANE << 16)).otherwise(x)
+    return _reduced(F.transform(F.zip_with(left, right, lambda a, b: a - b), spare))
+
+
 def fingerprints(texts: DataFrame, keys: list[str]) -> DataFrame:
     """``keys`` and ``vector``, the fingerprint of each ``text``; a key names one text.
 
