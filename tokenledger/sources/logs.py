@@ -198,18 +198,11 @@ def normalize_decoded(decoded: DataFrame) -> DataFrame:
     )
 
 
-def fetch_logs(ranges: DataFrame, fetch, keep_failures: bool = False) -> DataFrame:
-    """Decoded logs fetched per (event_type, range_start, range_end) range by ``fetch``.
-
-    ``fetch(event_type, start, end)`` runs in the tasks and returns an iterable of mappings
-    with the decoded-log fields (``event``, ``args``, ``logIndex``, ``transactionIndex``,
-    ``transactionHash``, ``address``, ``blockHash``, ``blockNumber``); hashes may be bytes or
-    hex text. ``fetch`` must have no side effects, since a retried task calls it again.
+def log_reader():
+    """A function that gives a node's log the types of ``DECODED_LOGS``.
 
-    A failing range fails the task, and with it the whole read. With ``keep_failures`` it gives
-    one row instead, with the range in ``failed`` and no log; rows of logs have null there.
+    It is a closure, so it reaches the tasks whole, without this module.
     """
-    import pandas as pd
 
     def to_bytes(v):
         if isinstance(v, (bytes, bytearray)):
@@ -229,6 +222,23 @@ def fetch_logs(ranges: DataFrame, fetch, keep_failures: bool = False) -> DataFra
             "blockNumber": int(log["blockNumber"]),
         }
 
+    return decoded
+
+
+def fetch_logs(ranges: DataFrame, fetch, keep_failures: bool = False) -> DataFrame:
+    """Decoded logs fetched per (event_type, range_start, range_end) range by ``fetch``.
+
+    ``fetch(event_type, start, end)`` runs in the tasks and returns an iterable of mappings
+    with the decoded-log fields (``event``, ``args``, ``logIndex``, ``transactionIndex``,
+    ``transactionHash``, ``address``, ``blockHash``, ``blockNumber``); hashes may be bytes or
+    hex text. ``fetch`` must have no side effects, since a retried task calls it again.
+
+    A failing range fails the task, and with it the whole read. With ``keep_failures`` it gives
+    one row instead, with the range in ``failed`` and no log; rows of logs have null there.
+    """
+    import pandas as pd
+
+    decoded = log_reader()
     schema = T.StructType([*DECODED_LOGS, FAILED_RANGE]) if keep_failures else DECODED_LOGS
 
     def run(batches):
