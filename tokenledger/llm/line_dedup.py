@@ -1,30 +1,27 @@
 """Repeated lines across documents, exact or with a few words changed.
 
 A line repeats an earlier one (by ``doc_id``, then line number) if replacing, adding or removing
-one word for each ``LEAST_WORDS`` words of the shorter line makes them equal. Lines one word apart
-are found by deletion neighbourhoods: a line's neighbourhood is the line without each of its words
-in turn, as 64-bit hashes, and lines that share a variant are compared word by word.
+one word for each ``LEAST_WORDS`` words of the shorter line makes them equal.
 
-Long before that, most lines are ruled out: lines one word apart share their first or their last
-half, so only lines with a half that may occur again (see ``repeat_filter``) emit variants.
-Within a set of equal variants every line is compared with the first one only, never all pairs.
+Such lines are found by neighbouring words. A changed word touches two pairs of neighbours at most,
+so with ``n`` changes two lines have all but ``2 n`` of their pairs in common. Each line gives the
+first ``3 n + 2`` of its pairs in an order that all lines share, long pairs first, as they are rare.
+Two alike lines then have one of their rarest ``2 n + 1`` of these in common (a few more where the
+lines differ in length), so a line with enough pairs of its own is never looked up at all.
 
-Lines that may differ in more words are found by neighbouring words. A changed word touches two
-pairs of neighbours at most, so with ``n`` changes two lines have one of their first ``2 n + 1``
-pairs in common, in whatever order all pairs are put. Long pairs come first, as they are rare.
 Where many lines share a pair, such as a passage that is often quoted, these lines are matched
 again by their rarest words: with ``n`` changes, two lines have one of their ``n + 1`` rarest words
 in common. Lines with more words of their own than changes allowed then never meet by the passage.
-Everything runs in built-in functions.
+Everything runs in built-in functions. Equal lines are looked up once, under a hash of their text.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tokenledger.llm.repeat_filter import mark_repeats, repeat_filter
-from tokenledger.llm.texts import whole_text, with_value, words
+from tokenledger.llm.texts import WORD_GAP, whole_text, with_value
 from tokenledger.sources.tables import fresh_dir
 
 #: So many words allow one change. Shorter lines are compared exactly: one word is too large a part.
@@ -33,133 +30,47 @@ LEAST_WORDS = 8
 CROWD = 16
 #: Where a line stands. ``version``, a hash of the whole text, tells rows under one id apart.
 PLACE = ["doc_id", "version", "line_no"]
-HALVES = ["first0", "last0", "first1", "last1"]
 
 
-def text_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version``, ``line_no`` (from 0) and ``line``, for each line that isn't blank."""
-    split = F.split(whole_text(F.col("text")), "\n")
-    version = F.xxhash64("text").alias("version")
-    lines = docs.select("doc_id", version, F.posexplode(split).alias("line_no", "line"))
-    return lines.where(F.trim("line") != "")
+class _WorkTables:
+    """Tables written to a new part of the shared work folder, and deleted when the work ends."""
 
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folder = fresh_dir(spark, "lines")
 
-def _hashed(lines: DataFrame) -> DataFrame:
-    """``lines`` with two hashes of the line, its words, and hashes of the first and last halves
-    that a line one word apart may share (null in a short line)."""
-    count = F.size("words")
-    hashed = lines.withColumns(
-        {
-            "hash": F.xxhash64("line"),
-            "check": F.xxhash64(F.lit(7), "line"),
-            "words": words(F.col("line")),
-        }
-    )
-    halves = {}
-    for shorter in (0, 1):
-        n = F.floor((count - shorter) / 2).cast("int")
-        first, last = F.slice("words", 1, n), F.slice("words", count - n + 1, n)
-        new = (count >= LEAST_WORDS) & ((count % 2 == 0) | F.lit(shorter == 0))
-        halves[f"first{shorter}"] = F.when(new, F.xxhash64(F.lit(1), n, first))
-        halves[f"last{shorter}"] = F.when(new, F.xxhash64(F.lit(2), n, last))
-    return hashed.withColumns(halves)
-
-
-def variants(lines: DataFrame) -> DataFrame:
-    """The deletion neighbourhood of each line: ``variant``, ``at``, ``cut`` and its ``place``.
-
-    Two lines of one length share a variant with equal ``at``, the word that differs. A line and
-    another with one word more share a variant with ``at`` 0; ``cut`` tells the longer one's word.
-    Hashes of words with their places, or of neighbouring words, are combined by exclusive or, so
-    leaving one word out takes the same time in a line of any length.
-    """
-    xor = lambda values: F.reduce(values, F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
-    pair = lambda a, b: F.xxhash64(F.lit(3), a, b)
-    entry = lambda value, size, at, cut: F.struct(
-        F.xxhash64(size, value).alias("variant"), at.alias("at"), cut.alias("cut")
-    )
+    def __enter__(self) -> _WorkTables:
+        return self
 
-    def all_entries(line: Column) -> Column:
-        # The words with an empty one before and after, and the hashes, all computed once.
-        w, placed, pairs = line["w"], line["placed"], line["pairs"]
-        count = F.size(placed)
-        positions = F.sequence(F.lit(1), count)
-
-        def entries(total: Column) -> Column:
-            replaced = F.transform(
-                positions,
-                lambda i: entry(total["placed"].bitwiseXOR(F.get(placed, i - 1)), count, i, F.lit(0)),
-            )
-            without = lambda i: (
-                total["pairs"]
-                .bitwiseXOR(F.get(pairs, i - 1))
-                .bitwiseXOR(F.get(pairs, i))
-                .bitwiseXOR(pair(F.get(w, i - 1), F.get(w, i + 1)))
-            )
-            removed = F.transform(
-                positions, lambda i: entry(without(i), count - 1, F.lit(0), i)
-            )
-            whole = F.array(entry(total["pairs"], count, F.lit(0), F.lit(0)))
-            return F.concat(replaced, removed, whole)
-
-        return with_value(
-            F.struct(xor(placed).alias("placed"), xor(pairs).alias("pairs")), entries
-        )
+    def __exit__(self, *error) -> None:
+        at = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        at.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(at, True)
 
-    def hashes(w: Column) -> Column:
-        inner = F.slice(w, 2, F.size(w) - 2)
-        neighbours = F.zip_with(F.slice(w, 1, F.size(w) - 1), F.slice(w, 2, F.size(w) - 1), pair)
-        placed = F.transform(inner, lambda word, i: F.xxhash64(word, i))
-        line = F.struct(w.alias("w"), placed.alias("placed"), neighbours.alias("pairs"))
-        return with_value(line, all_entries)
+    def stored(self, rows: DataFrame, name: str) -> DataFrame:
+        """``rows`` written and read back."""
+        return _stored(rows, f"{self.folder}/{name}")
 
-    edges = F.concat(F.array(F.lit("")), "words", F.array(F.lit("")))
-    return lines.select(
-        F.struct(*PLACE).alias("place"), F.inline(with_value(edges, hashes))
-    )
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    rows.write.parquet(path)
+    # Spark deletes the shuffle files of finished steps only after a collection in its driver,
+    # which may take longer to come than this job takes to fill the disks.
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.parquet(path)
 
 
-def _one_word_apart(lines: DataFrame) -> DataFrame:
-    """``place`` and ``keep``: lines with an earlier line one word apart, and that line.
+def text_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``version``, ``line_no`` (from 0) and ``line``, for each line that isn't blank."""
+    split = F.split(whole_text(F.col("text")), "\n")
+    version = F.xxhash64("text").alias("version")
+    lines = docs.select("doc_id", version, F.posexplode(split).alias("line_no", "line"))
+    return lines.where(F.trim("line") != "")
 
-    ``lines`` has each different line once, with its ``words``.
-    """
-    members = variants(lines)
-    groups = (
-        members.groupBy("variant", "at")
-        .agg(
-            F.min(F.when(F.col("cut") == 0, F.col("place"))).alias("whole"),
-            F.min(F.when(F.col("cut") > 0, F.struct("place", "cut"))).alias("longer"),
-            F.count(F.lit(1)).alias("members"),
-        )
-        .where("members > 1")
-    )
-    to_longer = (F.col("at") == 0) & (F.col("cut") == 0)
-    linked = (
-        members.join(groups.hint("merge"), ["variant", "at"])
-        .select(
-            "place",
-            "at",
-            F.when(to_longer, F.col("longer.place")).otherwise(F.col("whole")).alias("keep"),
-            F.when(to_longer, F.col("longer.cut")).otherwise(F.col("cut")).alias("cut"),
-            to_longer.alias("to_longer"),
-        )
-        .where("keep < place")
-    )
-    texts = lines.select(F.struct(*PLACE).alias("of"), F.col("words").alias("found"))
-    both = (
-        linked.join(texts.withColumnsRenamed({"of": "place", "found": "own"}), "place")
-        .join(texts.withColumnsRenamed({"of": "keep", "found": "other"}), "keep")
-        .withColumn("long", F.when(F.col("to_longer"), F.col("other")).otherwise(F.col("own")))
-        .withColumn("short", F.when(F.col("to_longer"), F.col("own")).otherwise(F.col("other")))
-    )
-    at = F.greatest("at", "cut")
-    after = F.when(F.col("at") > 0, at + 1).otherwise(at)
-    rest = lambda name, start: F.slice(name, start, F.size(name))
-    same = (F.slice("long", 1, at - 1) == F.slice("short", 1, at - 1)) & (
-        rest("long", at + 1) == rest("short", after)
-    )
-    return both.where(same).groupBy("place").agg(F.min("keep").alias("keep"))
+
+def _line_words(line: Column) -> Column:
+    """The words of a line; a line of white space has one empty word."""
+    return F.split(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), WORD_GAP)
 
 
 def _word_pairs(words: Column) -> Column:
@@ -173,41 +84,87 @@ def _word_pairs(words: Column) -> Column:
     return F.array_distinct(F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), number))
 
 
-def _pairs_to_share(words: Column) -> Column:
-    """How many of its first pairs a line must be looked up by."""
-    return 2 * F.floor(F.size(words) / LEAST_WORDS).cast("int") + 1
+def _pair_keys(lines: DataFrame) -> DataFrame:
+    """``place``, ``count`` and ``key`` for the pairs that each line must be looked up by.
+
+    ``place`` is the hash of the line's text here. Pairs of one text only are left out.
+    """
+    def keys(words: Column) -> Column:
+        changes = F.floor(F.size(words) / LEAST_WORDS).cast("int")
+        first = F.slice(F.sort_array(_word_pairs(words), asc=False), 1, 3 * changes + 2)
+        return F.struct(
+            F.size(words).alias("count"), F.when(F.size(words) >= LEAST_WORDS, first).alias("keys")
+        )
+
+    given = lines.select(
+        F.xxhash64("line").alias("place"), with_value(_line_words(F.col("line")), keys).alias("of")
+    )
+    # The numbers of words and of pairs travel as one.
+    sizes = F.shiftleft(F.col("of.count").cast("long"), 32) + F.size("of.keys")
+    found = given.select("place", sizes.alias("sizes"), F.explode("of.keys").alias("key"))
+
+    by_key = Window.partitionBy("key")
+    shared = (
+        found.withColumns(
+            {
+                "least": F.min("place").over(by_key),
+                "most": F.max("place").over(by_key),
+                "size": F.count(F.lit(1)).over(by_key),
+            }
+        )
+        .where("least <> most")
+        .select("place", "sizes", "key", "size")
+        .distinct()
+    )
+    # Pairs of one text only are its rarest, so they count as the first ones.
+    place = Window.partitionBy("place")
+    own = F.col("sizes").bitwiseAND(F.lit(0xFFFFFFFF)) - F.count(F.lit(1)).over(place)
+    rank = own + F.row_number().over(place.orderBy("size", "key"))
+    count = F.shiftright("sizes", 32).cast("int")
+    changes = F.floor(count / LEAST_WORDS)
+    # An alike line may be longer by a word for each change allowed, and so allow more changes.
+    share = 2 * changes + 1 + F.ceil(changes / LEAST_WORDS)
+    ranked = shared.select("place", count.alias("count"), "key", rank.alias("rank"), share.alias("share"))
+    return ranked.where("rank <= share").select("place", "count", "key")
 
 
 def _coded(words: Column, bits: int) -> Column:
-    """The words as one character each, taken from 20 bits of their hashes."""
+    """The words as one character each, taken from 19 bits of their hashes."""
     character = lambda w: F.lit(0x10000) + F.shiftrightunsigned(F.xxhash64(w), bits).bitwiseAND(
-        F.lit(0xFFFFF)
+        F.lit(0x7FFFF)
     )
-    digits = F.transform(words, lambda w: F.lpad(F.hex(character(w)), 8, "0"))
-    return F.decode(F.unhex(F.array_join(digits, "")), "UTF-32")
-
+    # Each is a number of five hexadecimal digits, and a character has eight.
+    digits = F.array_join(F.transform(words, lambda w: F.hex(character(w))), "000")
+    return F.decode(F.unhex(F.concat(F.lit("000"), digits)), "UTF-32")
 
-def _few_changes(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``pairs`` (``place``, ``keep``) whose lines differ in no more words than allowed."""
-    # Two words that share a character in one code have different ones in the other.
-    a, b = _coded(F.col("words"), 0), _coded(F.col("words"), 32)
-    coded = texts.select("place", a.alias("a"), b.alias("b"))
-    both = pairs.join(coded, "place").join(coded.toDF("keep", "keep_a", "keep_b"), "keep")
-    most = F.floor(F.least(F.length("a"), F.length("keep_a")) / LEAST_WORDS).cast("int")
-    changes = lambda x, y: F.call_function("levenshtein", F.col(x), F.col(y), most)
-    same = (changes("a", "keep_a") >= 0) & (changes("b", "keep_b") >= 0)
-    return both.where(same).select("place", "keep")
 
+def _coded_texts(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line``, its first ``place``, and its words in two codes, for the ``wanted`` hashes of lines.
 
-def _stored(rows: DataFrame, name: str) -> DataFrame:
-    """``rows`` written to the shared work folder and read back."""
-    spark = rows.sparkSession
-    path = fresh_dir(spark, name)
-    rows.write.parquet(path)
-    # Spark deletes the shuffle files of finished steps only after a collection in its driver,
-    # which may take longer to come than this job takes to fill the disks.
-    spark.sparkContext._jvm.System.gc()
-    return spark.read.parquet(path)
+    Two words that share a character in one code have different ones in the other. A few lines
+    that aren't wanted may come too.
+    """
+    hashed = lines.withColumn("hash", F.xxhash64("line"))
+    found = mark_repeats(hashed, "hash", repeat_filter(wanted, "hash", 1), "again").where("again")
+    words = found.select("hash", F.struct(*PLACE).alias("place"), _line_words(F.col("line")).alias("words"))
+    codes = words.select(
+        "hash",
+        F.struct("place", _coded(F.col("words"), 0).alias("a"), _coded(F.col("words"), 32).alias("b")).alias("text"),
+    )
+    return codes.groupBy(F.col("hash").alias("line")).agg(F.min("text").alias("text")).select("line", "text.*")
+
+
+def _few_changes(pairs: DataFrame, texts: DataFrame, by: str) -> DataFrame:
+    """``place`` and ``keep``, the earlier one, for those ``pairs`` (``place``, ``keep``, both values of
+    ``texts``' column ``by``) whose lines differ in no more words than allowed."""
+    own = texts.select(F.col(by).alias("place"), F.struct("place", "a", "b").alias("x"))
+    other = own.toDF("keep", "y")
+    both = pairs.join(own, "place").join(other, "keep")
+    most = F.floor(F.least(F.length("x.a"), F.length("y.a")) / LEAST_WORDS).cast("int")
+    changes = lambda code: F.call_function("levenshtein", F.col(f"x.{code}"), F.col(f"y.{code}"), most)
+    return both.where((changes("a") >= 0) & (changes("b") >= 0)).select(
+        F.greatest("x.place", "y.place").alias("place"), F.least("x.place", "y.place").alias("keep")
+    )
 
 
 def _sharing(members: DataFrame, others: DataFrame) -> DataFrame:
@@ -239,45 +196,46 @@ def _rarest_words(texts: DataFrame) -> DataFrame:
     return ranked.where("rank <= share AND size > 1").select("place", "count", "key")
 
 
-def _some_words_apart(lines: DataFrame, copies: DataFrame) -> DataFrame:
-    """``place`` and ``keep``: lines of ``lines`` (``place``, ``words``) that allow two changes or
-    more, with an earlier line that they repeat. The places in ``copies`` are left out."""
-    long = lines.where(F.size("words") >= 2 * LEAST_WORDS)
-    pairs = F.sort_array(_word_pairs(F.col("words")), asc=False)
-    first = F.slice(pairs, 1, _pairs_to_share(F.col("words")))
-    keys = long.select("place", F.size("words").alias("count"), first.alias("keys"))
-    keys = _stored(keys, "line-keys").select("place", "count", F.explode("keys").alias("key"))
-    keys = keys.withColumn("hash", F.xxhash64("key"))
-    members = mark_repeats(keys, "hash", repeat_filter(keys, "hash"), "again").where("again")
-    members = members.select("place", "count", "key").join(
-        copies.select("place").hint("merge"), "place", "left_anti"
-    )
-    members = _stored(members, "line-members")
+def _some_words_apart(lines: DataFrame, work: _WorkTables) -> DataFrame:
+    """``place`` and ``keep``: the first of equal ``lines``, with an earlier line that it repeats with
+    a few words changed."""
+    members = work.stored(_pair_keys(lines), "members")
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     crowds = sizes.where(F.col("size") > CROWD)
     few = members.join(sizes.where(F.col("size") <= CROWD).hint("merge"), "key")
-    alike = _stored(_sharing(few, few), "line-pairs")
+    alike = work.stored(_sharing(few, few), "pairs")
     crowded = members.join(crowds.hint("merge"), "key").select("place").distinct()
-    crowded = _stored(crowded, "line-crowded")
+    crowded = work.stored(crowded, "crowded")
 
     # Only lines that may be alike are read again with their words.
-    found = alike.select("place").union(alike.select("keep")).union(crowded).distinct()
-    found = repeat_filter(found.select(F.xxhash64("place").alias("hash")), "hash", 1)
-    texts = mark_repeats(long.withColumn("hash", F.xxhash64("place")), "hash", found, "again")
-    texts = _stored(texts.where("again").select("place", "words"), "line-texts")
-    near = _few_changes(alike, texts)
-
-    rarest = _rarest_words(texts.join(crowded, "place", "left_semi").distinct())
-    rarest = _stored(rarest, "line-rarest")
+    found = alike.select("place").union(alike.select("keep")).union(crowded).toDF("hash")
+    texts = work.stored(_coded_texts(lines, found), "texts")
+    near = _few_changes(alike, texts, "line")
+
+    both = F.zip_with(F.split("a", ""), F.split("b", ""), lambda a, b: F.concat(a, b))
+    own = texts.join(crowded.toDF("line"), "line", "left_semi").select("place", both.alias("words"))
+    rarest = work.stored(_rarest_words(own), "rarest")
     # Most lines of a crowd are like its first one; only the others are compared with all.
     firsts = rarest.groupBy("key").agg(F.min(F.struct("place", "count")).alias("first"))
     like_first = _sharing(rarest, firsts.select("key", "first.*"))
-    like_first = _stored(_few_changes(like_first, texts), "line-crowds")
+    like_first = work.stored(_few_changes(like_first, texts, "place"), "like-first")
     others = rarest.join(like_first.select("place").distinct(), "place", "left_anti")
-    rest = _few_changes(_sharing(others, rarest), texts)
+    rest = _few_changes(_sharing(others, rarest), texts, "place")
     return near.unionByName(like_first).unionByName(rest)
 
 
+def _exact_copies(lines: DataFrame) -> DataFrame:
+    """``place`` and ``keep``: lines equal to an earlier one, and the first of these."""
+    hashed = lines.select(
+        F.struct(*PLACE).alias("place"),
+        F.xxhash64("line").alias("hash"),
+        F.xxhash64(F.lit(7), "line").alias("check"),
+    )
+    again = mark_repeats(hashed, "hash", repeat_filter(hashed, "hash"), "again").where("again")
+    firsts = again.groupBy("hash", "check").agg(F.min("place").alias("keep"))
+    return again.join(firsts.hint("merge"), ["hash", "check"]).where("place <> keep").select("place", "keep")
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` (``doc_id``, ``text``) that repeat an earlier one.
 
@@ -286,46 +244,19 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     under one id have the same places, so none of their lines repeats the other's; different texts
     under one id are told apart by ``version``, a hash of the text, and come in its order.
     """
-    hashed = _hashed(text_lines(docs))
-    firsts = hashed.groupBy("hash", "check").agg(
-        F.min(F.struct(*PLACE)).alias("first"),
-        F.count(F.lit(1)).alias("places"),
-        *[F.min(h).alias(h) for h in HALVES],
-    )
-    firsts = _stored(firsts, "lines")
-
-    several = firsts.where("places > 1").select("hash", "check", "first")
-    place = F.struct(*PLACE)
-    exact = (
-        hashed.select(*PLACE, "hash", "check")
-        .join(several.hint("merge"), ["hash", "check"])
-        .where(place != F.col("first"))
-        .select(place.alias("place"), F.col("first").alias("keep"), F.lit(True).alias("exact"))
-    )
-
-    halves = firsts.select(F.explode(F.array(*HALVES)).alias("half"))
-    repeats = repeat_filter(halves, "half")
-    marked = hashed.select(*PLACE, "words", "hash", "check", *HALVES)
-    for half in HALVES:
-        marked = mark_repeats(marked, half, repeats, f"again_{half}")
-    again = F.greatest(*[F.col(f"again_{half}") for half in HALVES])
-    candidates = (
-        marked.where(again)
-        .select(*PLACE, "words", "hash", "check", place.alias("first"))
-        .join(firsts.select("hash", "check", "first"), ["hash", "check", "first"], "left_semi")
-        .select(*PLACE, "words")
-    )
-    candidates = _stored(candidates.dropDuplicates(PLACE), "line-candidates")
-    near = _stored(_one_word_apart(candidates), "line-near").unionByName(
-        _some_words_apart(hashed.select(place.alias("place"), "words"), exact)
-    )
-    near = near.groupBy("place").agg(F.min("keep").alias("keep"), F.lit(False).alias("exact"))
-    return exact.unionByName(near).select(
-        "place.*",
-        F.col("keep.doc_id").alias("keep_doc_id"),
-        F.col("keep.line_no").alias("keep_line_no"),
-        "exact",
-    )
+    spark, lines = docs.sparkSession, text_lines(docs)
+    with _WorkTables(spark) as work:
+        near = _some_words_apart(lines, work).groupBy("place").agg(F.min("keep").alias("keep"))
+        found = _exact_copies(lines).withColumn("exact", F.lit(True)).unionByName(
+            near.withColumn("exact", F.lit(False))
+        )
+        rows = found.select(
+            "place.*",
+            F.col("keep.doc_id").alias("keep_doc_id"),
+            F.col("keep.line_no").alias("keep_line_no"),
+            "exact",
+        )
+        return _stored(rows, fresh_dir(spark, "repeated-lines"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
