@@ -25,7 +25,8 @@ from tokenledger.llm.texts import whole_text
 MOST_LABELLED = 20_000
 MOST_TERMS = 5_000
 STEMS = (4, 5, 6)
-MOST_WORDS = 1_000_000
+#: So many spellings are remembered by each Python process, which takes about 50 MB.
+MOST_WORDS = 200_000
 
 WORD, INSULT, THREAT, TARGET, NEGATION, REPORT = range(6)
 
