@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,16 @@ def _by_type(store: EventStore, log: list[str]) -> DataFrame:
     )
 
 
+def _merged(events: DataFrame, files: int) -> DataFrame:
+    """``events`` in chain order in so many parts.
+
+    Dealt out even for one part, so that many tasks read the small files and not one all of them.
+    """
+    return events.select(*CHAIN_EVENTS.fieldNames()).repartitionByRange(
+        files, "block_number"
+    ).sortWithinPartitions("block_number", "log_index")
+
+
 def compact_log(store: EventStore, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Merge the log's files below half of ``file_bytes`` by event type and block range.
 
@@ -54,13 +66,10 @@ def compact_log(store: EventStore, file_bytes: int = FILE_BYTES) -> DataFrame:
         counts = _by_type(store, [name for name, _ in small]).collect()
         share = sum(size for _, size in small) / max(sum(c.row_count for c in counts), 1)
         for c in counts:
-            wanted = min(c.files, max(1, round(c.row_count * share / file_bytes)))
+            wanted = min(c.files, max(1, math.ceil(c.row_count * share / file_bytes)))
             mine = rows.where(F.col("event_type").eqNullSafe(F.lit(c.event_type)))
-            spread = mine.repartitionByRange(wanted, "block_number") if wanted > 1 else mine.coalesce(1)
             kept.append(store.manifest.new_folder("log"))
-            spread.select(*CHAIN_EVENTS.fieldNames()).sortWithinPartitions(
-                "block_number", "log_index"
-            ).write.parquet(kept[-1])
+            _merged(mine, wanted).write.parquet(kept[-1])
         # Derived tables that covered the whole log still do.
         viewed = kept if state.get("viewed_log") == log else None
         store.manifest.commit(version, {**state, "log": kept, "viewed_log": viewed})
