@@ -48,6 +48,14 @@ def argument_places(events: DataFrame) -> DataFrame:
     )
 
 
+def _by_value(places: DataFrame) -> DataFrame:
+    """``places`` with each value in one file, sorted within it.
+
+    They are dealt out by hash, as ranges would send a sample of each segment to Spark's driver.
+    """
+    return places.repartition("value").sortWithinPartitions("value")
+
+
 def with_argument_index(store: EventStore, state: dict) -> dict:
     """``state`` with an index written for each log segment that lacks one."""
     known = state.get("arguments", {})
@@ -56,7 +64,7 @@ def with_argument_index(store: EventStore, state: dict) -> dict:
         if path not in index:
             folder = store.manifest.new_folder("arguments")
             places = argument_places(store.segment_events([path]))
-            places.repartitionByRange("value").sortWithinPartitions("value").write.option(
+            _by_value(places).write.option(
                 "parquet.bloom.filter.enabled#value", "true"
             ).parquet(folder)
             index[path] = folder
