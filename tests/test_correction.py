@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from compare import assert_same
 from ledger import A, B, C, Z, block_hash, event, frame, rows, tx
@@ -103,3 +104,43 @@ def test_the_corrected_log_holds_each_fetched_log_once(spark, data_dir_root):
     newest = store.raw_events().where(f"block_number >= {first}")
     assert sorted(rows(newest.select(*NORMALIZED_COLUMNS))) == sorted(rows(right))
     assert store.raw_events().groupBy("id").count().where("count > 1").count() == 0
+
+
+def counted(spark, logs):
+    """``logs`` with a counter of how many of their rows were worked out."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def same(value):
+        seen.add(1)
+        return value
+
+    count = F.udf(same, "string").asNondeterministic()
+    return logs.withColumn("args", count("args")), seen
+
+
+def test_the_source_is_worked_out_once(spark, store):
+    logs = [fetched(2, 101, 0, [A, B, 11]), fetched(9, 103, 0, [A, C, 31])]
+    truth, seen = counted(spark, normalize_events(spark.createDataFrame(logs, DECODED_LOGS)))
+    covered = spark.createDataFrame([(101, 103)], "first_block bigint, last_block bigint")
+    correction.correct_log(store, truth, covered, spark.createDataFrame([], HEADERS))
+    assert seen.value == 2
+
+
+def test_a_batch_is_worked_out_once(spark, store):
+    logs = [fetched(8, 104, 0, [A, B, 1]), fetched(9, 105, 0, [A, C, 2])]
+    batch, seen = counted(spark, normalize_events(spark.createDataFrame(logs, DECODED_LOGS)))
+    assert store_plans.append_events(store, batch).count() == 2
+    assert seen.value == 2
+
+
+def test_blocks_are_found_in_ranges_without_comparing_all(spark):
+    """Ranges of one block and of many, also over the bounds of a group of blocks."""
+    ranges = [(5, 5), (7, 9), (9_999, 20_001), (30_000, 30_000)]
+    covered = spark.createDataFrame(ranges, "first_block bigint, last_block bigint")
+    asked = [4, 5, 6, 7, 9, 10, 9_998, 9_999, 10_000, 20_000, 20_001, 20_002, 30_000, 30_001]
+    blocks = spark.createDataFrame([(b,) for b in asked], "block_number bigint")
+    found = correction._blocks_within(blocks, covered)
+    assert sorted(r[0] for r in found.collect()) == [
+        b for b in asked if any(low <= b <= high for low, high in ranges)
+    ]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()

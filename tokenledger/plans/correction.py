@@ -27,6 +27,7 @@ from tokenledger.operators.relational import latest_per_key
 from tokenledger.plans.store import EventStore, prepare_block_times, prepare_views
 from tokenledger.schemas import CHAIN_EVENTS, NORMALIZED_COLUMNS, STORED_KINDS
 from tokenledger.sources.logs import normalize_decoded, normalize_events
+from tokenledger.sources.tables import materialize
 
 KEY = ["event_type", "tx_key", "log_index"]
 
@@ -37,6 +38,33 @@ def _one_per_key(logs: DataFrame) -> DataFrame:
     return latest_per_key(keyed, KEY, [F.col("block_number"), F.col("block_hash"), F.col("args")])
 
 
+def _blocks_within(blocks: DataFrame, covered: DataFrame) -> DataFrame:
+    """Those of ``blocks`` (``block_number``) that lie in a ``covered`` range.
+
+    The last range that starts at or before a block is the only one that can hold it. Ranges are
+    cut at groups of blocks, so that no window sees more than one group.
+    """
+    size = ingest.ID_BLOCK_GROUP
+    group = lambda c: F.floor(F.col(c) / size)
+    starts = covered.select(
+        F.explode(F.sequence(group("first_block"), group("last_block"))).alias("_group"),
+        "first_block",
+        F.col("last_block").alias("_last"),
+    )
+    starts = starts.select(
+        "_group", F.greatest("first_block", F.col("_group") * size).alias("block_number"), "_last"
+    )
+    asked = blocks.select(
+        group("block_number").alias("_group"), "block_number", F.lit(None).cast("long").alias("_last")
+    )
+    order = Window.partitionBy("_group").orderBy("block_number", F.col("_last").isNull())
+    latest = F.last("_last", ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    found = starts.unionByName(asked).withColumn("_latest", latest)
+    return found.where("_last IS NULL AND _latest >= block_number").select("block_number")
+
+
 def compare_log(stored: DataFrame, truth: DataFrame, covered: DataFrame) -> DataFrame:
     """What is wrong with the stored log, row by row.
 
@@ -50,31 +78,25 @@ def compare_log(stored: DataFrame, truth: DataFrame, covered: DataFrame) -> Data
 
     Of several right rows with one key, the one with the lowest id stays.
     """
-    # Ranges are compared in groups of blocks, so that the join is on equal values.
-    group = lambda c: F.floor(F.col(c) / ingest.ID_BLOCK_GROUP)
-    spans = covered.withColumn(
-        "_group", F.explode(F.sequence(group("first_block"), group("last_block")))
-    )
-    rows = stored.withColumns({"tx_key": hash_key("transaction_hash"), "_group": group("block_number")})
+    rows = stored.withColumn("tx_key", hash_key("transaction_hash"))
+    within = materialize(_blocks_within(stored.select("block_number").distinct(), covered))
     # The outer bounds reach the scan, which then skips files of other blocks.
     low, high = covered.agg(F.min("first_block"), F.max("last_block")).first()
-    inside = rows.where(F.col("block_number").between(low, high)).join(
-        spans,
-        (rows["_group"] == spans["_group"])
-        & F.col("block_number").between(F.col("first_block"), F.col("last_block")),
-        "left_semi",
-    )
-    elsewhere = rows.join(truth.select(*KEY), KEY, "left_semi").join(
-        spans,
-        (rows["_group"] == spans["_group"])
-        & F.col("block_number").between(F.col("first_block"), F.col("last_block")),
-        "left_anti",
+    inside = rows.where(F.col("block_number").between(low, high))
+    inside = inside.join(within, "block_number", "left_semi")
+    elsewhere = rows.join(truth.select(*KEY), KEY, "left_semi")
+    elsewhere = elsewhere.join(within, "block_number", "left_anti")
+    # Stored and right logs of a key meet in one window; a right log counts as a row of its own
+    # only if nothing is stored under its key.
+    given = truth.select(*KEY, F.struct(*NORMALIZED_COLUMNS).alias("_given"))
+    by_key = Window.partitionBy(*KEY)
+    both = inside.unionByName(elsewhere).unionByName(given, allowMissingColumns=True)
+    both = both.withColumns(
+        {"_right": F.max("_given").over(by_key), "_stored": F.count("id").over(by_key)}
     )
-    given = truth.select(*KEY, F.struct(*NORMALIZED_COLUMNS).alias("_right"))
-    both = inside.unionByName(elsewhere).drop("_group").join(given, KEY, "full")
+    both = both.where("id IS NOT NULL OR _stored = 0").drop("_given", "_stored")
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_right.{c}")) for c in NORMALIZED_COLUMNS])
     same = F.col("id").isNotNull() & F.col("_right").isNotNull() & same
-    by_key = Window.partitionBy(*KEY)
     both = both.withColumn("_same", same).withColumns(
         {
             "_turn": F.row_number().over(by_key.orderBy(F.desc("_same"), "id")),
@@ -145,7 +167,8 @@ def correct_log(
     version, state = store.state()
     spark, now = store.spark, dt.datetime.now(dt.timezone.utc)
     folder = store.manifest.new_folder("comparisons")
-    compare_log(_with_files(store, state["log"]), _one_per_key(truth), covered).write.parquet(folder)
+    truth = materialize(_one_per_key(truth))
+    compare_log(_with_files(store, state["log"]), truth, covered).write.parquet(folder)
     found = spark.read.parquet(folder)
     removed, added = found.where("action = 'remove'"), found.where("action = 'add'")
     if not found.where("action <> 'keep'").take(1):

@@ -129,9 +129,11 @@ def prepare_append(
     ``block_timestamp`` is NULL and ``created_at`` is ``appended_at``. Any row of the batch that
     breaks a per-row rule of the log fails the append, even if its key is stored already.
     """
+    # Decoding a batch may be most of the work, so its rows are checked and taken from one result.
+    batch = materialize(batch.select(*NORMALIZED_COLUMNS))
     ingest.require_valid(batch)
     stored = store.raw_events(state)
-    fresh = ingest.new_events(batch.select(*NORMALIZED_COLUMNS), stored)
+    fresh = ingest.new_events(batch, stored)
     with_ids = ingest.assign_event_ids(fresh, stored)
     rows = ingest.guarded(
         with_ids.withColumn("block_timestamp", F.lit(None).cast("long")).withColumn(
