@@ -4,6 +4,8 @@ import os
 from decimal import Decimal
 
 from compare import duck
+from tokenledger.functions.columns import packed_address, unpacked_address
+from tokenledger.operators.relational import running_totals
 from tokenledger import session
 from tokenledger.sources.jdbc import as_database_rows
 from tokenledger.sources.tables import path_exists, read_events
@@ -47,3 +49,23 @@ def test_filtered_reads_return_exactly_the_matching_rows(spark):
     _, expected = duck(folder, """SELECT count(*) FROM chain_events
         WHERE event_type = 'DelegateChanged' AND block_number BETWEEN 15000000 AND 16000000""")
     assert picked.count() == expected[0][0]
+
+
+def test_any_text_survives_packing_and_stays_different(spark):
+    a = "0x" + "ab" * 20
+    texts = [a, a.upper(), a[2:], a + "\n", a[:-1], a + "0", "", "x" * 20, "y" * 19, "Ünïcode", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    out = df.select("t", packed_address("t").alias("p")).select("t", "p", unpacked_address("p").alias("u"))
+    rows = out.collect()
+    assert [r.u for r in rows] == texts
+    assert len(rows[0].p) == 20 and len({r.p and bytes(r.p) for r in rows}) == len(texts)
+
+
+def test_rows_are_numbered_in_the_order_of_any_keys(spark):
+    keys = ["0x" + "ab" * 20, "0x" + "ab" * 19 + "aa", "0xab", "", "0x" + "AB" * 20, "zebra", "0xabababzz"]
+    rows = [(k, block, 1) for k in keys for block in (250_000, 7, 100_001)]
+    df = spark.createDataFrame(rows, "k string, b bigint, v bigint")
+    out = running_totals(df, "k", "b", ["v"], ["total"], ordinal_col="n").collect()
+    assert [(r.k, r.b) for r in sorted(out, key=lambda r: r.n)] == sorted((k, b) for k, b, _ in rows)
+    assert sorted(r.n for r in out) == list(range(1, len(rows) + 1))
+    assert all(r.total == {7: 1, 100_001: 2, 250_000: 3}[r.b] for r in out)
