@@ -179,20 +179,25 @@ def prepare_views(store: EventStore, state: dict, refreshed_at: dt.datetime) ->
     Returns ``state`` with the new tables, the log segments that they cover and, for later
     updates, each delegator's latest delegation with its place in the chain.
     """
-    events = store.events(state)
+    events, times = store.raw_events(state), store.block_times(state)
     run = store.manifest.new_folder("views")
     paths = {name: f"{run}/{name}" for name in VIEW_ORDER}
 
     def write(name: str, df: DataFrame) -> DataFrame:
         return write_table(store, paths[name], name, df)
 
+    def timed(df: DataFrame) -> DataFrame:
+        # Only the few columns of a table meet the block times, not whole logs.
+        return ingest.backfill_timestamps(df, times) if state["block_times"] else df
+
     history = write("token_balances", balances.token_balances(events))
     current = write("current_token_balances", balances.current_from_history(history))
     write("top_1000_holders", balances.top_holders(current, 1000))
-    power = write("delegate_power", delegation.delegate_power(events, refreshed_at))
+    power = write("delegate_power", timed(delegation.delegate_power(events, refreshed_at)))
     write("current_delegate_power", delegation.current_delegate_power(power))
     latest = f"{run}/latest_delegations"
-    delegation.latest_delegations(delegation.delegation_changes(events)).write.parquet(latest)
+    changes = delegation.latest_delegations(delegation.delegation_changes(events))
+    timed(changes).write.parquet(latest)
     delegations = delegation.with_balances(store.spark.read.parquet(latest), current)
     write("current_delegations", delegations)
     return {**state, "views": paths, "viewed_log": state["log"],
