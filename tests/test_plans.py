@@ -6,6 +6,8 @@ import os
 import pytest
 
 from tokenledger import jobs
+from tokenledger.plans.refresh import table_changes
+from tokenledger.sources.tables import materialize
 
 DERIVED = [
     "token_balances",
@@ -65,3 +67,14 @@ def test_current_balances_shuffle_twice_at_most(spark, folder):
     plan = plan_of(jobs.current_token_balances(spark, folder))
     assert plan.count("Exchange hashpartitioning") == 2
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("name", ["transfers", "delegate_power", "delegation_changes", "block_deltas"])
+def test_hashes_and_addresses_are_dealt_out_packed(spark, folder, name):
+    plan = plan_of(getattr(jobs, name)(spark, folder))
+    assert "unhex(" in plan[plan.index("Exchange"):]
+
+
+def test_tables_are_compared_by_packed_keys(spark, folder):
+    table = materialize(jobs.current_token_balances(spark, folder))
+    assert "unhex(" in plan_of(table_changes(table, table, ["address"]))

@@ -13,9 +13,11 @@ import datetime as dt
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tokenledger.functions.columns import packed_address, unpacked_address
 from tokenledger.operators import balances, delegation, ingest
 from tokenledger.operators.relational import as_of, latest_per_key, running_totals
 from tokenledger.plans.store import (
@@ -144,17 +146,28 @@ def table_changes(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     ``change`` is ``insert``, ``update`` or ``delete``; ``before`` and ``after`` hold the whole row
     in either version, null where there is none. ``REFRESH_COLUMNS`` alone make no difference.
     """
-    a = old.select(*keys, F.struct(*old.columns).alias("before"))
-    b = new.select(*keys, F.struct(*new.columns).alias("after"))
-    telling = [c for c in new.columns if c not in REFRESH_COLUMNS]
+    text = {k for k in keys if isinstance(new.schema[k].dataType, T.StringType)}
+    # Keys travel once, addresses packed; the whole rows are put together again after the join.
+    own = [(packed_address(k) if k in text else F.col(k)).alias(k) for k in keys]
+    rest = [c for c in new.columns if c not in keys]
+    a, b = (
+        df.select(*own, F.struct(*rest).alias(side)) for df, side in ((old, "before"), (new, "after"))
+    )
+    telling = [c for c in rest if c not in REFRESH_COLUMNS]
     same = reduce(and_, [F.col(f"before.{c}").eqNullSafe(F.col(f"after.{c}")) for c in telling])
     change = (
         F.when(F.col("before").isNull(), "insert")
         .when(F.col("after").isNull(), "delete")
         .when(~same, "update")
     )
-    both = a.join(b, keys, "full").withColumn("change", change)
-    return both.where(F.col("change").isNotNull()).select(*keys, "change", "before", "after")
+    both = a.join(b, keys, "full").withColumn("change", change).where(F.col("change").isNotNull())
+    both = both.withColumns({k: unpacked_address(k) for k in text})
+
+    def row(side: str, columns: list[str]) -> Column:
+        fields = [F.col(c if c in keys else f"{side}.{c}").alias(c) for c in columns]
+        return F.when(F.col(side).isNotNull(), F.struct(*fields)).alias(side)
+
+    return both.select(*keys, "change", row("before", old.columns), row("after", new.columns))
 
 
 def apply_changes(old: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
