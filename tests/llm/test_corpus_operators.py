@@ -39,6 +39,12 @@ def test_lines_one_word_apart_go(spark):
     assert [r["text"] for r in rows] == [texts[0], "own words", "", texts[3], None, ""]
 
 
+def test_any_white_space_separates_the_words_of_a_line(spark):
+    spaced = LINE.replace("two ", "two  ").replace("six ", "six\t \r") + " "
+    rows = line_dedup.repeated_lines(table(spark, [LINE, spaced, f"\t{LINE} eleven", "\t", " "])).collect()
+    assert {(r["doc_id"], r["keep_doc_id"], r["exact"]) for r in rows} == {(2, 1, False), (3, 1, False)}
+
+
 def test_long_lines_allow_a_change_for_each_eight_words(spark):
     line = [f"w{i}" for i in range(40)]
     moved = ["new", *line[:9], *line[10:20], "other", *line[21:30], "more", *line[30:39], "last"]

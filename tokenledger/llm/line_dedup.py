@@ -69,16 +69,23 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 
 def _line_words(line: Column) -> Column:
-    """The words of a line; a line of white space has one empty word."""
-    return F.split(F.btrim(line, F.lit(" \t\n\x0b\x0c\r")), WORD_GAP)
+    """The words of a line, none for a line of white space."""
+    # Cutting at single spaces is several times faster than at a pattern, and enough for most lines.
+    cut = F.when(line.rlike(r"[\x09-\x0D]"), F.split(line, WORD_GAP)).otherwise(F.split(line, " "))
+    return F.array_remove(cut, "")
 
 
 def _word_pairs(words: Column) -> Column:
-    """The different pairs of neighbouring words, as numbers that are larger for longer pairs."""
+    """The different pairs of neighbouring words, as numbers that are smaller for longer pairs.
+
+    The length fills the upper two bytes, which many numbers then share, so that they pack well.
+    """
 
     def number(a: Column, b: Column) -> Column:
-        length = F.least(F.octet_length(a) + F.octet_length(b), F.lit(1023)).cast("long")
-        return F.shiftleft(length, 53).bitwiseOR(F.shiftrightunsigned(F.xxhash64(a, b), 11))
+        length = (-F.octet_length(a) - F.octet_length(b)).cast("long")
+        pair = F.shiftleft(length, 48).bitwiseXOR(F.shiftrightunsigned(F.xxhash64(a, b), 16))
+        # Numbers that are never null are sorted without an object for each.
+        return F.coalesce(pair, F.lit(0).cast("long"))
 
     rest = F.size(words) - 1
     return F.array_distinct(F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), number))
@@ -89,19 +96,16 @@ def _pair_keys(lines: DataFrame) -> DataFrame:
 
     ``place`` is the hash of the line's text here. Pairs of one text only are left out.
     """
-    def keys(words: Column) -> Column:
-        changes = F.floor(F.size(words) / LEAST_WORDS).cast("int")
-        first = F.slice(F.sort_array(_word_pairs(words), asc=False), 1, 3 * changes + 2)
-        return F.struct(
-            F.size(words).alias("count"), F.when(F.size(words) >= LEAST_WORDS, first).alias("keys")
-        )
-
-    given = lines.select(
-        F.xxhash64("line").alias("place"), with_value(_line_words(F.col("line")), keys).alias("of")
+    count = F.size("words")
+    most = lambda count: (3 * F.floor(count / LEAST_WORDS) + 2).cast("int")
+    first = F.slice(F.sort_array(_word_pairs(F.col("words"))), 1, most(count))
+    given = lines.select(F.xxhash64("line").alias("place"), _line_words(F.col("line")).alias("words")).select(
+        "place", F.struct(count.alias("count"), F.when(count >= LEAST_WORDS, first).alias("keys")).alias("of")
     )
-    # The numbers of words and of pairs travel as one.
-    sizes = F.shiftleft(F.col("of.count").cast("long"), 32) + F.size("of.keys")
-    found = given.select("place", sizes.alias("sizes"), F.explode("of.keys").alias("key"))
+    # The number of words travels with that of pairs short of the most, which is mostly zero. It comes
+    # first, and next to other zeros, so that it packs well.
+    sizes = F.shiftleft(F.col("of.count").cast("long"), 32) + most(F.col("of.count")) - F.size("of.keys")
+    found = given.select(sizes.alias("sizes"), "place", F.explode("of.keys").alias("key"))
 
     by_key = Window.partitionBy("key")
     shared = (
@@ -113,14 +117,14 @@ def _pair_keys(lines: DataFrame) -> DataFrame:
             }
         )
         .where("least <> most")
-        .select("place", "sizes", "key", "size")
+        .select("sizes", "size", "place", "key")
         .distinct()
     )
     # Pairs of one text only are its rarest, so they count as the first ones.
     place = Window.partitionBy("place")
-    own = F.col("sizes").bitwiseAND(F.lit(0xFFFFFFFF)) - F.count(F.lit(1)).over(place)
-    rank = own + F.row_number().over(place.orderBy("size", "key"))
     count = F.shiftright("sizes", 32).cast("int")
+    own = most(count) - F.col("sizes").bitwiseAND(F.lit(0xFFFFFFFF)) - F.count(F.lit(1)).over(place)
+    rank = own + F.row_number().over(place.orderBy("size", "key"))
     changes = F.floor(count / LEAST_WORDS)
     # An alike line may be longer by a word for each change allowed, and so allow more changes.
     share = 2 * changes + 1 + F.ceil(changes / LEAST_WORDS)
@@ -210,27 +214,30 @@ def _some_words_apart(lines: DataFrame, work: _WorkTables) -> DataFrame:
     # Only lines that may be alike are read again with their words.
     found = alike.select("place").union(alike.select("keep")).union(crowded).toDF("hash")
     texts = work.stored(_coded_texts(lines, found), "texts")
-    near = _few_changes(alike, texts, "line")
+    near = work.stored(_few_changes(alike, texts, "line"), "near")
 
     both = F.zip_with(F.split("a", ""), F.split("b", ""), lambda a, b: F.concat(a, b))
-    own = texts.join(crowded.toDF("line"), "line", "left_semi").select("place", both.alias("words"))
-    rarest = work.stored(_rarest_words(own), "rarest")
+    texts = work.stored(texts.join(crowded.toDF("line"), "line", "left_semi"), "crowd-texts")
+    rarest = work.stored(_rarest_words(texts.select("place", both.alias("words"))), "rarest")
     # Most lines of a crowd are like its first one; only the others are compared with all.
     firsts = rarest.groupBy("key").agg(F.min(F.struct("place", "count")).alias("first"))
-    like_first = _sharing(rarest, firsts.select("key", "first.*"))
+    # Lines that are known to repeat an earlier one need no other.
+    others = rarest.join(near.select("place").distinct(), "place", "left_anti")
+    like_first = _sharing(others, firsts.select("key", "first.*"))
     like_first = work.stored(_few_changes(like_first, texts, "place"), "like-first")
-    others = rarest.join(like_first.select("place").distinct(), "place", "left_anti")
+    others = others.join(like_first.select("place").distinct(), "place", "left_anti")
     rest = _few_changes(_sharing(others, rarest), texts, "place")
     return near.unionByName(like_first).unionByName(rest)
 
 
-def _exact_copies(lines: DataFrame) -> DataFrame:
+def _exact_copies(lines: DataFrame, work: _WorkTables) -> DataFrame:
     """``place`` and ``keep``: lines equal to an earlier one, and the first of these."""
     hashed = lines.select(
         F.struct(*PLACE).alias("place"),
         F.xxhash64("line").alias("hash"),
         F.xxhash64(F.lit(7), "line").alias("check"),
     )
+    hashed = work.stored(hashed, "hashes")
     again = mark_repeats(hashed, "hash", repeat_filter(hashed, "hash"), "again").where("again")
     firsts = again.groupBy("hash", "check").agg(F.min("place").alias("keep"))
     return again.join(firsts.hint("merge"), ["hash", "check"]).where("place <> keep").select("place", "keep")
@@ -247,7 +254,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     spark, lines = docs.sparkSession, text_lines(docs)
     with _WorkTables(spark) as work:
         near = _some_words_apart(lines, work).groupBy("place").agg(F.min("keep").alias("keep"))
-        found = _exact_copies(lines).withColumn("exact", F.lit(True)).unionByName(
+        found = _exact_copies(lines, work).withColumn("exact", F.lit(True)).unionByName(
             near.withColumn("exact", F.lit(False))
         )
         rows = found.select(
